@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martspark.operators.lookup import materialize
-from martspark.plans import bi, core, staging
+from martspark.plans import analytics, approx, bi, checks, core, profile, reconcile, staging
 from martspark.sources.raw import read_raw_table, read_raw_tables
 
 
@@ -151,3 +151,255 @@ def delivery_satisfaction_entry(spark: SparkSession, data_dir: str) -> DataFrame
     return bi.delivery_satisfaction(
         stg_orders(spark, data_dir), order_reviews_rollup(spark, data_dir)
     )
+
+
+# Core data tests -------------------------------------------------------------
+
+def _core_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The five core models built from raw, with the real dimensions."""
+    staged = _staged(spark, data_dir)
+    geo = materialize(staged["stg_geolocation"])
+    dim_customers_df = core.dim_customers(staged["stg_customers"], geo)
+    return {
+        "dim_customers": dim_customers_df,
+        "dim_sellers": core.dim_sellers(staged["stg_sellers"], geo),
+        "dim_products": core.dim_products(
+            staged["stg_products"], staged["stg_category_translation"]
+        ),
+        "fct_order_items": core.fct_order_items(staged["stg_order_items"]),
+        "fct_orders": core.build_fct_orders(staged, dim_customers_df),
+    }
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_unique(_core_tables(spark, data_dir))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_not_null(_core_tables(spark, data_dir))
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_relationships(_core_tables(spark, data_dir))
+
+
+def check_order_item_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_order_item_grain(fct_order_items(spark, data_dir))
+
+
+def core_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.core_test_suite(_core_tables(spark, data_dir))
+
+
+# Raw profiling -----------------------------------------------------------------
+
+def profile_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_raw_layer(read_raw_tables(spark, data_dir))
+
+
+def profile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_row_counts(read_raw_tables(spark, data_dir))
+
+
+def profile_order_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_order_nulls(_raw(spark, data_dir, "raw_orders"))
+
+
+def profile_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_order_status(_raw(spark, data_dir, "raw_orders"))
+
+
+def profile_product_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_product_nulls(_raw(spark, data_dir, "raw_products"))
+
+
+def profile_review_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_review_nulls(_raw(spark, data_dir, "raw_order_reviews"))
+
+
+def profile_geo_duplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_geo_duplication(_raw(spark, data_dir, "raw_geolocation"))
+
+
+def profile_geo_top_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_geo_top_zips(_raw(spark, data_dir, "raw_geolocation"))
+
+
+def profile_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_duplicate_reviews(_raw(spark, data_dir, "raw_order_reviews"))
+
+
+def profile_customer_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_customer_grain(_raw(spark, data_dir, "raw_customers"))
+
+
+def profile_lines_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_lines_per_order(_raw(spark, data_dir, "raw_order_items"))
+
+
+def profile_multi_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_multi_payments(_raw(spark, data_dir, "raw_order_payments"))
+
+
+def profile_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_payment_types(_raw(spark, data_dir, "raw_order_payments"))
+
+
+def profile_installments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_installments(_raw(spark, data_dir, "raw_order_payments"))
+
+
+def profile_geo_out_of_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_geo_out_of_bounds(_raw(spark, data_dir, "raw_geolocation"))
+
+
+def profile_untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_untranslated_categories(
+        _raw(spark, data_dir, "raw_products"), _raw(spark, data_dir, "raw_category_translation")
+    )
+
+
+def profile_orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_orphan_items(
+        _raw(spark, data_dir, "raw_order_items"), _raw(spark, data_dir, "raw_orders")
+    )
+
+
+def profile_timestamp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_timestamp_parse(_raw(spark, data_dir, "raw_orders"))
+
+
+def profile_numeric_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_numeric_parse(_raw(spark, data_dir, "raw_order_items"))
+
+
+# Reconciliation -----------------------------------------------------------------
+
+def recon_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.recon_renames(spark, _staged(spark, data_dir))
+
+
+def recon_cast_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    return reconcile.recon_cast_loss(raw, staging.build_staging(raw))
+
+
+def recon_null_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    return reconcile.recon_null_share(raw, staging.build_staging(raw))
+
+
+def recon_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    return reconcile.recon_row_counts(raw, staging.build_staging(raw))
+
+
+def recon_bi_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = _staged(spark, data_dir)
+    fct = core.build_fct_orders(staged)
+    return reconcile.recon_bi_fanout(bi.bi_orders(fct, staged["stg_customers"]), fct)
+
+
+def recon_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    fct = fct_orders(spark, data_dir)
+    return reconcile.recon_delivery_totals(bi.bi_delivery_satisfaction(fct), fct)
+
+
+def recon_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = _staged(spark, data_dir)
+    fct = core.build_fct_orders(staged)
+    return reconcile.recon_state_totals(
+        bi.bi_reviews_by_state(fct, staged["stg_customers"]), fct
+    )
+
+
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    staged = staging.build_staging(raw)
+    fct = core.build_fct_orders(staged)
+    customers = staged["stg_customers"]
+    return reconcile.reconcile_layers(
+        spark,
+        raw,
+        staged,
+        fct,
+        bi.bi_orders(fct, customers),
+        bi.bi_delivery_satisfaction(fct),
+        bi.bi_reviews_by_state(fct, customers),
+    )
+
+
+# Analytics ----------------------------------------------------------------------
+
+def monthly_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_revenue_by_state(bi_orders(spark, data_dir))
+
+
+def late_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.late_rate_by_state(bi_orders(spark, data_dir))
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = _staged(spark, data_dir)
+    return analytics.seller_scorecard(
+        core.fct_order_items(staged["stg_order_items"]),
+        core.build_fct_orders(staged),
+        staged["stg_sellers"],
+    )
+
+
+def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.category_revenue(
+        fct_order_items(spark, data_dir), materialize(dim_products(spark, data_dir))
+    )
+
+
+def repurchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.repurchase_rate(fct_orders(spark, data_dir))
+
+
+def buyer_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.buyer_lifetime(fct_orders(spark, data_dir))
+
+
+def delivery_days_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.delivery_days_by_state(_order_view(spark, data_dir))
+
+
+def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = _staged(spark, data_dir)
+    geo = materialize(staged["stg_geolocation"])
+    return analytics.seller_customer_distance(
+        core.fct_order_items(staged["stg_order_items"]),
+        core.build_fct_orders(staged),
+        core.dim_customers(staged["stg_customers"], geo),
+        materialize(core.dim_sellers(staged["stg_sellers"], geo)),
+    )
+
+
+def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.payment_mix_by_month(
+        stg_order_payments(spark, data_dir), stg_orders(spark, data_dir)
+    )
+
+
+def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.review_score_by_delay(fct_orders(spark, data_dir))
+
+
+def payment_value_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.payment_value_mismatch(fct_orders(spark, data_dir))
+
+
+# Approximate metrics --------------------------------------------------------------
+
+def approx_distinct_buyers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_buyers_by_state(stg_customers(spark, data_dir))
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_delivery_days_quantiles(_order_view(spark, data_dir))
+
+
+def approx_heavy_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_zips(_raw(spark, data_dir, "raw_geolocation"))

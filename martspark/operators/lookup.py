@@ -9,12 +9,15 @@ and makes hot keys on that side harmless.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martspark.session import checkpoint_root
+from martspark.session import configured_checkpoint_dir
+
+log = logging.getLogger(__name__)
 
 # Upper bound on rows of a lookup that may be broadcast.  Lookups here are a
 # handful of narrow columns, so two million rows stay well under 100 MB.
@@ -26,9 +29,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Use for small intermediate results read by several joins or counted
     before a join; a lost executor re-reads the checkpoint instead of
-    recomputing the whole input.
+    recomputing the whole input.  Without a configured checkpoint folder the
+    frame is returned as is: results are the same, only computed again by
+    each consumer.
     """
-    checkpoint_root(df.sparkSession)
+    if configured_checkpoint_dir(df.sparkSession) is None:
+        log.warning("spark.checkpoint.dir is not set; computing shared input without a checkpoint")
+        return df
     return df.checkpoint(eager=True)
 
 

@@ -31,13 +31,8 @@ def create_session(
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
-
-    Lineage is cut and streaming progress is saved there, so it must be on
-    storage every executor and the driver can reach.  The setting is read from
-    the session; it is never invented here.
-    """
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder the session names, applied to its context; None if unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -45,11 +40,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured:
+        return None
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    Lineage is cut and streaming progress is saved there, so it must be on
+    storage every executor and the driver can reach.  The setting is read from
+    the session; it is never invented here.
+    """
+    configured = configured_checkpoint_dir(spark)
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an HDFS or object-store path) before running jobs "
             "that checkpoint or stream"
         )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    return configured
