@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martspark.operators.lookup import materialize
-from martspark.plans import analytics, approx, bi, checks, core, profile, reconcile, staging
+from martspark.plans import (
+    analytics,
+    approx,
+    bi,
+    checks,
+    core,
+    profile,
+    reconcile,
+    staging,
+    warehouse,
+)
+from martspark.sources import csv_files
 from martspark.sources.raw import read_raw_table, read_raw_tables
 
 
@@ -403,3 +414,33 @@ def approx_delivery_days_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_heavy_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_heavy_zips(_raw(spark, data_dir, "raw_geolocation"))
+
+
+# Warehouse builds -------------------------------------------------------------------
+
+def build_staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staging views over the raw Parquet tables of ``data_dir``."""
+    return warehouse.build_staging_layer(spark, warehouse.parquet_sources(data_dir))
+
+
+def build_core_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the core tables of the session catalog from the raw tables of ``data_dir``."""
+    return warehouse.build_core_layer(spark, _staged(spark, data_dir))
+
+
+def build_bi_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the BI views over the stored core tables (built first if absent)."""
+    if not spark.catalog.tableExists("core.fct_orders"):
+        build_core_layer(spark, data_dir).collect()
+    return warehouse.build_bi_layer(spark)
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full build from the raw tables of ``data_dir`` to BI, then the core data tests."""
+    return warehouse.build_warehouse(spark, warehouse.parquet_sources(data_dir))
+
+
+def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw column names from the header each raw table's source file carries."""
+    headers = csv_files.raw_table_headers(read_raw_tables(spark, data_dir))
+    return csv_files.normalize_column_names(csv_files.headers_frame(spark, headers))

@@ -125,3 +125,38 @@ def delivery_satisfaction(stg_orders: DataFrame, reviews_rollup: DataFrame) -> D
 
     flagged = stg_orders.select("order_id", late_flag().alias("is_late_delivery"))
     return bi_delivery_satisfaction(flagged.join(reviews_rollup, "order_id", "left"))
+
+
+# SQL of the published BI views.  ``{fct_orders}`` and ``{dim_customers}``
+# name the stored core tables; the views read nothing else.
+BI_ORDERS_VIEW_SQL = """
+SELECT f.order_id, f.order_status, c.customer_state, c.customer_city,
+       CAST(trunc(to_date(f.order_purchase_timestamp), 'MM') AS timestamp_ntz) AS purchase_month,
+       f.order_value, f.is_late_delivery, f.avg_review_score
+FROM {fct_orders} f LEFT JOIN {dim_customers} c ON f.customer_id = c.customer_id
+"""
+
+BI_DELIVERY_SATISFACTION_VIEW_SQL = """
+SELECT CASE WHEN is_late_delivery = 1 THEN 'late'
+            WHEN is_late_delivery = 0 THEN 'on_time'
+            WHEN is_late_delivery IS NULL THEN 'not_delivered' END AS delivery_status,
+       count(order_id) AS total_orders,
+       try_divide(CAST(sum(avg_review_score) AS double),
+                  CAST(count(avg_review_score) AS double)) AS avg_review_score
+FROM {fct_orders}
+GROUP BY 1
+"""
+
+BI_REVIEWS_BY_STATE_VIEW_SQL = """
+SELECT c.customer_state, count(*) AS total_orders,
+       try_divide(CAST(sum(f.avg_review_score) AS double),
+                  CAST(count(f.avg_review_score) AS double)) AS avg_review_score
+FROM {fct_orders} f LEFT JOIN {dim_customers} c ON f.customer_id = c.customer_id
+GROUP BY c.customer_state
+"""
+
+BI_VIEWS = {
+    "bi_orders": BI_ORDERS_VIEW_SQL,
+    "bi_delivery_satisfaction": BI_DELIVERY_SATISFACTION_VIEW_SQL,
+    "bi_reviews_by_state": BI_REVIEWS_BY_STATE_VIEW_SQL,
+}

@@ -190,11 +190,10 @@ def profile_orphan_items(raw_order_items: DataFrame, raw_orders: DataFrame) -> D
 
 def profile_timestamp_parse(raw_orders: DataFrame) -> DataFrame:
     """Purchase times present and parseable."""
-    ts = F.col("order_purchase_timestamp")
     return raw_orders.agg(
         F.count(F.lit(1)).alias("total"),
-        F.count(ts).alias("non_null_text"),
-        F.count(parse_timestamp(ts)).alias("parses_ok"),
+        F.count("order_purchase_timestamp").alias("non_null_text"),
+        F.count(parse_timestamp("order_purchase_timestamp")).alias("parses_ok"),
     )
 
 

@@ -9,17 +9,19 @@ outside the country's box and ``stg_geolocation`` keeps one row per zip.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martspark.functions.parsing import (
-    parse_coordinate,
-    parse_integer,
-    parse_money,
-    parse_timestamp,
-    trim_spaces,
+    coordinate_sql,
+    integer_sql,
+    money_sql,
+    quote,
+    timestamp_sql,
+    trim_sql,
 )
 from martspark.operators.consolidate import consolidate
 
@@ -75,68 +77,147 @@ CAST_COLUMNS = (
 )
 
 
+def render(spec: Sequence[tuple[str, str]]) -> list[str]:
+    """``expression AS name`` items of a projection spec."""
+    return [f"{expr} AS {quote(name)}" for name, expr in spec]
+
+
+def view_sql(spec: Sequence[tuple[str, str]], source: str, where: str | None = None) -> str:
+    """The SELECT of a published view applying ``spec`` to table ``source``."""
+    sql = f"SELECT {', '.join(render(spec))} FROM {source}"
+    return f"{sql} WHERE {where}" if where else sql
+
+
+def keep(name: str) -> tuple[str, str]:
+    return (name, quote(name))
+
+
+# Projection specs: (output column, SQL expression over the raw columns).  The
+# same spec builds the DataFrame model and the SQL of the published view.
+ORDERS_SPEC = (
+    keep("order_id"),
+    keep("customer_id"),
+    ("order_status", trim_sql("order_status")),
+    *((c, timestamp_sql(c)) for c in ORDER_TIMES),
+)
+
+CUSTOMERS_SPEC = (
+    keep("customer_id"),
+    keep("customer_unique_id"),
+    ("customer_zip_code_prefix", integer_sql("customer_zip_code_prefix")),
+    ("customer_city", trim_sql("customer_city")),
+    ("customer_state", trim_sql("customer_state")),
+)
+
+SELLERS_SPEC = (
+    keep("seller_id"),
+    ("seller_zip_code_prefix", integer_sql("seller_zip_code_prefix")),
+    ("seller_city", trim_sql("seller_city")),
+    ("seller_state", trim_sql("seller_state")),
+)
+
+PRODUCTS_SPEC = (
+    keep("product_id"),
+    ("product_category_name", trim_sql("product_category_name")),
+    *((staged, integer_sql(raw)) for raw, staged in PRODUCT_MEASURES),
+)
+
+ORDER_ITEMS_SPEC = (
+    keep("order_id"),
+    keep("order_item_id"),
+    keep("product_id"),
+    keep("seller_id"),
+    ("shipping_limit_date", timestamp_sql("shipping_limit_date")),
+    ("price", money_sql("price")),
+    ("freight_value", money_sql("freight_value")),
+)
+
+ORDER_PAYMENTS_SPEC = (
+    keep("order_id"),
+    keep("payment_sequential"),
+    ("payment_type", trim_sql("payment_type")),
+    ("payment_installments", integer_sql("payment_installments")),
+    ("payment_value", money_sql("payment_value")),
+)
+
+ORDER_REVIEWS_SPEC = (
+    keep("review_id"),
+    keep("order_id"),
+    ("review_score", integer_sql("review_score")),
+    ("review_comment_title", trim_sql("review_comment_title")),
+    ("review_comment_message", trim_sql("review_comment_message")),
+    ("review_creation_date", timestamp_sql("review_creation_date")),
+    ("review_answer_timestamp", timestamp_sql("review_answer_timestamp")),
+)
+
+GEO_POINTS_SPEC = (
+    ("zip_code_prefix", integer_sql("geolocation_zip_code_prefix")),
+    ("lat", coordinate_sql("geolocation_lat")),
+    ("lng", coordinate_sql("geolocation_lng")),
+    ("city", trim_sql("geolocation_city")),
+    ("state", trim_sql("geolocation_state")),
+)
+
+# Inclusive box test on the six-place values; a NULL coordinate fails it.
+GEO_BOX_SQL = (
+    f"lat BETWEEN {LAT_MIN} AND {LAT_MAX} AND lng BETWEEN {LNG_MIN} AND {LNG_MAX}"
+)
+
+CONSOLIDATED_GEO_SQL = (
+    "SELECT zip_code_prefix, CAST(avg(lat) AS double) AS lat, CAST(avg(lng) AS double) AS lng, "
+    "mode(city, true) AS city, mode(state, true) AS state FROM ({points}) GROUP BY zip_code_prefix"
+)
+
+
+def translation_spec(raw_columns: Sequence[str]) -> tuple[tuple[str, str], ...]:
+    """Spec of the translation table; the Portuguese name may carry a byte-order-mark prefix.
+
+    A header that began with a byte-order mark loads as
+    ``_product_category_name``; either spelling is accepted.
+    """
+    names = {c.lower(): c for c in raw_columns}
+    source = names.get("product_category_name") or names.get("_product_category_name")
+    if source is None:
+        raise ValueError(f"category translation needs a product_category_name column, got {list(raw_columns)}")
+    return (
+        ("product_category_name", trim_sql(source)),
+        ("product_category_name_english", trim_sql("product_category_name_english")),
+    )
+
+
+def apply_spec(df: DataFrame, spec: Sequence[tuple[str, str]]) -> DataFrame:
+    """Project ``df`` through a spec; the output schema is exactly the spec's."""
+    return df.selectExpr(*render(spec))
+
+
 def stg_orders(raw_orders: DataFrame) -> DataFrame:
     """Orders: ids as given, status trimmed, five order times parsed."""
-    return raw_orders.select(
-        "order_id",
-        "customer_id",
-        trim_spaces("order_status").alias("order_status"),
-        *(parse_timestamp(c).alias(c) for c in ORDER_TIMES),
-    )
+    return apply_spec(raw_orders, ORDERS_SPEC)
 
 
 def stg_customers(raw_customers: DataFrame) -> DataFrame:
     """Buyer records: zip prefix as integer (leading zeros lost), city and state trimmed."""
-    return raw_customers.select(
-        "customer_id",
-        "customer_unique_id",
-        parse_integer("customer_zip_code_prefix").alias("customer_zip_code_prefix"),
-        trim_spaces("customer_city").alias("customer_city"),
-        trim_spaces("customer_state").alias("customer_state"),
-    )
+    return apply_spec(raw_customers, CUSTOMERS_SPEC)
 
 
 def stg_sellers(raw_sellers: DataFrame) -> DataFrame:
     """Sellers: zip prefix as integer, city and state trimmed."""
-    return raw_sellers.select(
-        "seller_id",
-        parse_integer("seller_zip_code_prefix").alias("seller_zip_code_prefix"),
-        trim_spaces("seller_city").alias("seller_city"),
-        trim_spaces("seller_state").alias("seller_state"),
-    )
+    return apply_spec(raw_sellers, SELLERS_SPEC)
 
 
 def stg_products(raw_products: DataFrame) -> DataFrame:
     """Products: category trimmed, seven integer measures, misspelled lengths renamed."""
-    return raw_products.select(
-        "product_id",
-        trim_spaces("product_category_name").alias("product_category_name"),
-        *(parse_integer(raw).alias(staged) for raw, staged in PRODUCT_MEASURES),
-    )
+    return apply_spec(raw_products, PRODUCTS_SPEC)
 
 
 def stg_order_items(raw_order_items: DataFrame) -> DataFrame:
     """Order lines: shipping limit parsed, price and freight as money; line number stays text."""
-    return raw_order_items.select(
-        "order_id",
-        "order_item_id",
-        "product_id",
-        "seller_id",
-        parse_timestamp("shipping_limit_date").alias("shipping_limit_date"),
-        parse_money("price").alias("price"),
-        parse_money("freight_value").alias("freight_value"),
-    )
+    return apply_spec(raw_order_items, ORDER_ITEMS_SPEC)
 
 
 def stg_order_payments(raw_order_payments: DataFrame) -> DataFrame:
     """Payments: type trimmed, instalments as integer, value as money; sequence stays text."""
-    return raw_order_payments.select(
-        "order_id",
-        "payment_sequential",
-        trim_spaces("payment_type").alias("payment_type"),
-        parse_integer("payment_installments").alias("payment_installments"),
-        parse_money("payment_value").alias("payment_value"),
-    )
+    return apply_spec(raw_order_payments, ORDER_PAYMENTS_SPEC)
 
 
 def stg_order_reviews(raw_order_reviews: DataFrame) -> DataFrame:
@@ -145,15 +226,7 @@ def stg_order_reviews(raw_order_reviews: DataFrame) -> DataFrame:
     A message of only spaces becomes ``''``, not NULL.  No deduplication: a
     review id shared by several orders stays on each.
     """
-    return raw_order_reviews.select(
-        "review_id",
-        "order_id",
-        parse_integer("review_score").alias("review_score"),
-        trim_spaces("review_comment_title").alias("review_comment_title"),
-        trim_spaces("review_comment_message").alias("review_comment_message"),
-        parse_timestamp("review_creation_date").alias("review_creation_date"),
-        parse_timestamp("review_answer_timestamp").alias("review_answer_timestamp"),
-    )
+    return apply_spec(raw_order_reviews, ORDER_REVIEWS_SPEC)
 
 
 def stg_geo_points(raw_geolocation: DataFrame) -> DataFrame:
@@ -162,17 +235,7 @@ def stg_geo_points(raw_geolocation: DataFrame) -> DataFrame:
     The box is tested on the six-place values; a NULL coordinate drops the
     point.  Repeated identical points are all kept.
     """
-    typed = raw_geolocation.select(
-        parse_integer("geolocation_zip_code_prefix").alias("zip_code_prefix"),
-        parse_coordinate("geolocation_lat").alias("lat"),
-        parse_coordinate("geolocation_lng").alias("lng"),
-        trim_spaces("geolocation_city").alias("city"),
-        trim_spaces("geolocation_state").alias("state"),
-    )
-    return typed.where(
-        F.col("lat").between(F.lit(LAT_MIN), F.lit(LAT_MAX))
-        & F.col("lng").between(F.lit(LNG_MIN), F.lit(LNG_MAX))
-    )
+    return apply_spec(raw_geolocation, GEO_POINTS_SPEC).where(GEO_BOX_SQL)
 
 
 def consolidate_geo_points(points: DataFrame) -> DataFrame:
@@ -194,22 +257,39 @@ def stg_geolocation(raw_geolocation: DataFrame) -> DataFrame:
 
 
 def stg_category_translation(raw_category_translation: DataFrame) -> DataFrame:
-    """Category names trimmed; the Portuguese name may carry a byte-order-mark prefix.
+    """Category names trimmed, under the name ``product_category_name``."""
+    return apply_spec(
+        raw_category_translation, translation_spec(raw_category_translation.columns)
+    )
 
-    A header that began with a byte-order mark loads as
-    ``_product_category_name``; either spelling is accepted.
+
+PROJECTIONS = {
+    "stg_orders": ORDERS_SPEC,
+    "stg_customers": CUSTOMERS_SPEC,
+    "stg_sellers": SELLERS_SPEC,
+    "stg_products": PRODUCTS_SPEC,
+    "stg_order_items": ORDER_ITEMS_SPEC,
+    "stg_order_payments": ORDER_PAYMENTS_SPEC,
+    "stg_order_reviews": ORDER_REVIEWS_SPEC,
+}
+
+
+def staging_view_sql(name: str, raw_table: str, raw_columns: Sequence[str] = ()) -> str:
+    """SQL of staging model ``name`` over the catalog table ``raw_table``.
+
+    Views defined by SQL text are analysed again on every read, so they
+    always see the raw table's current files.  ``raw_columns`` is needed for
+    the translation table, whose first column name depends on its header.
     """
-    names = {c.lower(): c for c in raw_category_translation.columns}
-    source = names.get("product_category_name") or names.get("_product_category_name")
-    if source is None:
-        raise ValueError(
-            "category translation needs a product_category_name column, got "
-            f"{raw_category_translation.columns}"
-        )
-    return raw_category_translation.select(
-        trim_spaces(F.col(f"`{source}`")).alias("product_category_name"),
-        trim_spaces("product_category_name_english").alias("product_category_name_english"),
-    )
+    if name in PROJECTIONS:
+        return view_sql(PROJECTIONS[name], raw_table)
+    if name == "stg_geo_points":
+        return f"SELECT * FROM ({view_sql(GEO_POINTS_SPEC, raw_table)}) WHERE {GEO_BOX_SQL}"
+    if name == "stg_geolocation":
+        return CONSOLIDATED_GEO_SQL.format(points=staging_view_sql("stg_geo_points", raw_table))
+    if name == "stg_category_translation":
+        return view_sql(translation_spec(raw_columns), raw_table)
+    raise KeyError(name)
 
 
 STAGING_MODELS = {
