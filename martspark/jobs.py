@@ -17,6 +17,7 @@ from martspark.plans import (
     bi,
     checks,
     core,
+    models,
     profile,
     reconcile,
     staging,
@@ -444,3 +445,15 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw column names from the header each raw table's source file carries."""
     headers = csv_files.raw_table_headers(read_raw_tables(spark, data_dir))
     return csv_files.normalize_column_names(csv_files.headers_frame(spark, headers))
+
+
+# Learned models ----------------------------------------------------------------------
+
+def review_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted mean review score of every reviewed order, from delivery and value features."""
+    return models.review_score_model(fct_orders(spark, data_dir))
+
+
+def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted lateness of every order with a verdict, from purchase-time facts."""
+    return models.late_delivery_model(_order_view(spark, data_dir))
