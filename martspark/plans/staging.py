@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martspark.functions.parsing import (
+    MONEY_PATTERN,
+    TIMESTAMP_PATTERN,
     coordinate_sql,
     integer_sql,
     money_sql,
@@ -309,3 +311,136 @@ STAGING_MODELS = {
 def build_staging(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """All ten staging models over a mapping of raw tables (lazy)."""
     return {name: model(raw[table]) for name, (table, model) in STAGING_MODELS.items()}
+
+
+# Reference SQL (DuckDB) stating what each staging model returns, over the raw
+# tables registered as views under their own names.  Tests compare the models
+# with it.
+def _ts(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '{TIMESTAMP_PATTERN}') "
+        f"THEN TRY_CAST({c} AS TIMESTAMP) END"
+    )
+
+
+def _int(c: str) -> str:
+    return f"TRY_CAST(TRY_CAST({c} AS DECIMAL(38,0)) AS BIGINT)"
+
+
+def _money(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '{MONEY_PATTERN}') THEN TRY_CAST({c} AS DECIMAL(10,2)) END"
+
+
+STG_ORDERS_SQL = f"""
+SELECT order_id, customer_id, trim(order_status) AS order_status,
+       {_ts('order_purchase_timestamp')} AS order_purchase_timestamp,
+       {_ts('order_approved_at')} AS order_approved_at,
+       {_ts('order_delivered_carrier_date')} AS order_delivered_carrier_date,
+       {_ts('order_delivered_customer_date')} AS order_delivered_customer_date,
+       {_ts('order_estimated_delivery_date')} AS order_estimated_delivery_date
+FROM raw_orders
+"""
+
+STG_CUSTOMERS_SQL = f"""
+SELECT customer_id, customer_unique_id,
+       {_int('customer_zip_code_prefix')} AS customer_zip_code_prefix,
+       trim(customer_city) AS customer_city, trim(customer_state) AS customer_state
+FROM raw_customers
+"""
+
+STG_SELLERS_SQL = f"""
+SELECT seller_id, {_int('seller_zip_code_prefix')} AS seller_zip_code_prefix,
+       trim(seller_city) AS seller_city, trim(seller_state) AS seller_state
+FROM raw_sellers
+"""
+
+STG_PRODUCTS_SQL = f"""
+SELECT product_id, trim(product_category_name) AS product_category_name,
+       {_int('product_name_lenght')} AS product_name_length,
+       {_int('product_description_lenght')} AS product_description_length,
+       {_int('product_photos_qty')} AS product_photos_qty,
+       {_int('product_weight_g')} AS product_weight_g,
+       {_int('product_length_cm')} AS product_length_cm,
+       {_int('product_height_cm')} AS product_height_cm,
+       {_int('product_width_cm')} AS product_width_cm
+FROM raw_products
+"""
+
+STG_ORDER_ITEMS_SQL = f"""
+SELECT order_id, order_item_id, product_id, seller_id,
+       {_ts('shipping_limit_date')} AS shipping_limit_date,
+       {_money('price')} AS price, {_money('freight_value')} AS freight_value
+FROM raw_order_items
+"""
+
+STG_ORDER_PAYMENTS_SQL = f"""
+SELECT order_id, payment_sequential, trim(payment_type) AS payment_type,
+       {_int('payment_installments')} AS payment_installments,
+       {_money('payment_value')} AS payment_value
+FROM raw_order_payments
+"""
+
+STG_ORDER_REVIEWS_SQL = f"""
+SELECT review_id, order_id, {_int('review_score')} AS review_score,
+       trim(review_comment_title) AS review_comment_title,
+       trim(review_comment_message) AS review_comment_message,
+       {_ts('review_creation_date')} AS review_creation_date,
+       {_ts('review_answer_timestamp')} AS review_answer_timestamp
+FROM raw_order_reviews
+"""
+
+STG_GEO_POINTS_SQL = f"""
+SELECT * FROM (
+  SELECT {_int('geolocation_zip_code_prefix')} AS zip_code_prefix,
+         TRY_CAST(geolocation_lat AS DECIMAL(10,6)) AS lat,
+         TRY_CAST(geolocation_lng AS DECIMAL(10,6)) AS lng,
+         trim(geolocation_city) AS city, trim(geolocation_state) AS state
+  FROM raw_geolocation)
+WHERE lat BETWEEN -33.75 AND 5.27 AND lng BETWEEN -73.99 AND -28.85
+"""
+
+# Most frequent value per zip, ties to the smallest, NULL values not candidates.
+STG_GEOLOCATION_SQL = f"""
+WITH points AS ({STG_GEO_POINTS_SQL}),
+means AS (
+  SELECT zip_code_prefix, CAST(avg(lat) AS DOUBLE) AS lat, CAST(avg(lng) AS DOUBLE) AS lng
+  FROM points GROUP BY zip_code_prefix),
+cities AS (
+  SELECT zip_code_prefix, city FROM (
+    SELECT zip_code_prefix, city,
+           row_number() OVER (PARTITION BY zip_code_prefix ORDER BY count(*) DESC, city) AS rn
+    FROM points WHERE city IS NOT NULL GROUP BY zip_code_prefix, city) WHERE rn = 1),
+states AS (
+  SELECT zip_code_prefix, state FROM (
+    SELECT zip_code_prefix, state,
+           row_number() OVER (PARTITION BY zip_code_prefix ORDER BY count(*) DESC, state) AS rn
+    FROM points WHERE state IS NOT NULL GROUP BY zip_code_prefix, state) WHERE rn = 1)
+SELECT m.zip_code_prefix, m.lat, m.lng, c.city, s.state
+FROM means m
+LEFT JOIN cities c ON m.zip_code_prefix IS NOT DISTINCT FROM c.zip_code_prefix
+LEFT JOIN states s ON m.zip_code_prefix IS NOT DISTINCT FROM s.zip_code_prefix
+"""
+
+STG_CATEGORY_TRANSLATION_SQL = """
+SELECT trim(product_category_name) AS product_category_name,
+       trim(product_category_name_english) AS product_category_name_english
+FROM raw_category_translation
+"""
+
+
+def with_staging(sql: str, more: dict[str, str] | None = None) -> str:
+    """Reference SQL ``sql`` preceded by every staging model, then ``more``, as named CTEs."""
+    ctes = {
+        "stg_orders": STG_ORDERS_SQL,
+        "stg_customers": STG_CUSTOMERS_SQL,
+        "stg_sellers": STG_SELLERS_SQL,
+        "stg_products": STG_PRODUCTS_SQL,
+        "stg_order_items": STG_ORDER_ITEMS_SQL,
+        "stg_order_payments": STG_ORDER_PAYMENTS_SQL,
+        "stg_order_reviews": STG_ORDER_REVIEWS_SQL,
+        "stg_geo_points": STG_GEO_POINTS_SQL,
+        "stg_geolocation": STG_GEOLOCATION_SQL,
+        "stg_category_translation": STG_CATEGORY_TRANSLATION_SQL,
+        **(more or {}),
+    }
+    return "WITH " + ",\n".join(f"{n} AS ({q})" for n, q in ctes.items()) + "\n" + sql
