@@ -389,6 +389,13 @@ def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def seller_handover_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = _staged(spark, data_dir)
+    return analytics.seller_handover_delays(
+        core.fct_order_items(staged["stg_order_items"]), core.build_fct_orders(staged)
+    )
+
+
 def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.payment_mix_by_month(
         stg_order_payments(spark, data_dir), stg_orders(spark, data_dir)

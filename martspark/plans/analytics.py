@@ -283,6 +283,40 @@ def payment_value_mismatch(fct_orders_df: DataFrame) -> DataFrame:
     )
 
 
+def seller_handover_delays(fct_order_items_df: DataFrame, fct_orders_df: DataFrame) -> DataFrame:
+    """Per seller: lines handed to the carrier after their shipping limit.
+
+    Lines of known orders with both a shipping limit and the order's carrier
+    handover time count.  ``late_handovers`` are those handed over strictly
+    after the limit; ``avg_hours_past_limit`` is the mean of handover minus
+    limit in hours, negative when early.  Hot sellers aggregate map-side.
+    """
+    orders = one_row_per_order(fct_orders_df.select("order_id", "order_delivered_carrier_date"))
+    lines = (
+        fct_order_items_df.select("order_id", "seller_id", "shipping_limit_date")
+        .join(orders, "order_id", "inner")
+        .where(
+            F.col("shipping_limit_date").isNotNull()
+            & F.col("order_delivered_carrier_date").isNotNull()
+        )
+    )
+    seconds = F.timestamp_diff("SECOND", "shipping_limit_date", "order_delivered_carrier_date")
+    per_seller = lines.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("handed_over_lines"),
+        F.count_if(F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")).alias(
+            "late_handovers"
+        ),
+        exact_mean(seconds / F.lit(3600.0)).alias("avg_hours_past_limit"),
+    )
+    return per_seller.select(
+        "seller_id",
+        "handed_over_lines",
+        "late_handovers",
+        (F.col("late_handovers") / F.col("handed_over_lines")).alias("late_handover_share"),
+        "avg_hours_past_limit",
+    )
+
+
 # Reference SQL (DuckDB) over the core models, which ``with_core`` adds as
 # CTEs.  ``orders`` keeps one fact row per order id.  Tests compare the
 # metrics with it.
@@ -393,3 +427,15 @@ SELECT order_id, order_value, total_payment_value,
        CAST(total_payment_value - order_value AS DECIMAL(38,2)) AS difference
 FROM {_ORDERS} WHERE total_payment_value <> order_value
 """
+
+SELLER_HANDOVER_DELAYS_SQL = f"""
+SELECT i.seller_id, count(*) AS handed_over_lines,
+       count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date) AS late_handovers,
+       (count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date)) / count(*)
+         AS late_handover_share,
+       CAST(avg(date_diff('second', i.shipping_limit_date, o.order_delivered_carrier_date) / 3600.0)
+            AS DOUBLE) AS avg_hours_past_limit
+FROM fct_order_items i JOIN {_ORDERS} o ON i.order_id = o.order_id
+WHERE i.shipping_limit_date IS NOT NULL AND o.order_delivered_carrier_date IS NOT NULL
+GROUP BY i.seller_id
+"""

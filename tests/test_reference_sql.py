@@ -78,6 +78,10 @@ CASES = {
         jobs.seller_customer_distance,
         with_core(analytics.SELLER_CUSTOMER_DISTANCE_SQL),
     ),
+    "seller_handover_delays": (
+        jobs.seller_handover_delays,
+        with_core(analytics.SELLER_HANDOVER_DELAYS_SQL),
+    ),
     "payment_mix_by_month": (jobs.payment_mix_by_month, with_staging(analytics.PAYMENT_MIX_BY_MONTH_SQL)),
     "review_score_by_delay": (jobs.review_score_by_delay, with_core(analytics.REVIEW_SCORE_BY_DELAY_SQL)),
     "payment_value_mismatch": (jobs.payment_value_mismatch, with_core(analytics.PAYMENT_VALUE_MISMATCH_SQL)),
