@@ -39,6 +39,7 @@ def test_colliding_names_fail(spark):
 
 def test_load_dialect_lineage_and_reload(spark):
     folder = tempfile.mkdtemp(prefix="sources-", dir="/tmp")
+    # Review rows made up for the test: quoting, NULL tokens, CR LF and blanks.
     reviews = (
         '"r1","o1","5","","NULL","2018-01-01 00:00:00","2018-01-02 00:00:00"\n'
         '"r2","o2","4",  NULL  ,"ok, ""thanks""\r\nbye","2018-01-01 00:00:00","2018-01-02 00:00:00"\n'
