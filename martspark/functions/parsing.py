@@ -29,6 +29,9 @@ MONEY_PATTERN = "^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *$"
 # digits, optional exponent.
 DECIMAL_TEXT_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Nothing follows; a plain ``$`` would also match before a final line feed.
+END_OF_TEXT = "(?!(?s:.))"
+
 MONEY_TYPE = "decimal(10,2)"
 COORDINATE_TYPE = "decimal(10,6)"
 
@@ -38,6 +41,11 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def whole_text(pattern: str) -> str:
+    """``pattern``, which ends in ``$``, so that it matches up to the very end of the text."""
+    return pattern.removesuffix("$") + END_OF_TEXT
+
+
 def trim_sql(name: str) -> str:
     """Remove leading and trailing spaces only; tabs, case and accents stay."""
     return f"trim({quote(name)})"
@@ -46,18 +54,22 @@ def trim_sql(name: str) -> str:
 def timestamp_sql(name: str) -> str:
     """Time text to a zoneless timestamp, NULL for any other form."""
     c = quote(name)
-    return f"CASE WHEN {c} RLIKE '{TIMESTAMP_PATTERN}' THEN try_cast({c} AS timestamp_ntz) END"
+    return f"CASE WHEN {c} RLIKE '{whole_text(TIMESTAMP_PATTERN)}' THEN try_cast({c} AS timestamp_ntz) END"
 
 
 def integer_sql(name: str) -> str:
     """Integer text to bigint, rounding half up; NULL beyond 64 bits or for other text."""
-    return f"try_cast(try_cast({quote(name)} AS decimal(38,0)) AS bigint)"
+    c = quote(name)
+    return (
+        f"CASE WHEN {c} RLIKE '{whole_text(MONEY_PATTERN)}' "
+        f"THEN try_cast(try_cast({c} AS decimal(38,0)) AS bigint) END"
+    )
 
 
 def money_sql(name: str) -> str:
     """Money text to decimal(10,2), rounding half up; NULL for other text."""
     c = quote(name)
-    return f"CASE WHEN {c} RLIKE '{MONEY_PATTERN}' THEN try_cast({c} AS {MONEY_TYPE}) END"
+    return f"CASE WHEN {c} RLIKE '{whole_text(MONEY_PATTERN)}' THEN try_cast({c} AS {MONEY_TYPE}) END"
 
 
 def coordinate_sql(name: str) -> str:
@@ -113,4 +125,4 @@ def parse_coordinate(c: str) -> Column:
 def is_decimal_text(c: Column | str) -> Column:
     """True when the text reads as a decimal number, NULL for NULL input."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.rlike(DECIMAL_TEXT_PATTERN)
+    return col.rlike(whole_text(DECIMAL_TEXT_PATTERN))

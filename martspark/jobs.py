@@ -389,6 +389,18 @@ def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def category_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.category_review_scores(
+        fct_order_items(spark, data_dir), dim_products(spark, data_dir), order_reviews_rollup(spark, data_dir)
+    )
+
+
+def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.review_response_time(
+        stg_order_reviews(spark, data_dir), stg_orders(spark, data_dir), stg_customers(spark, data_dir)
+    )
+
+
 def seller_handover_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = _staged(spark, data_dir)
     return analytics.seller_handover_delays(
@@ -437,9 +449,8 @@ def build_core_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_bi_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the BI views over the stored core tables (built first if absent)."""
-    if not spark.catalog.tableExists("core.fct_orders"):
-        build_core_layer(spark, data_dir).collect()
+    """Store the core tables of ``data_dir``, then publish the BI views over them."""
+    build_core_layer(spark, data_dir)
     return warehouse.build_bi_layer(spark)
 
 

@@ -21,8 +21,50 @@ from martspark.plans.core import SUM_TYPE
 
 
 def one_row_per_order(df: DataFrame) -> DataFrame:
-    """Keep one row per ``order_id``; repeated order rows are identical copies."""
-    return df.dropDuplicates(["order_id"])
+    """Keep one row per order: repeated order rows are identical copies in all columns."""
+    return df.distinct()
+
+
+def category_review_scores(items: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Mean per-order review score per English category.
+
+    An order counts once in each category of its lines, however many lines it
+    has there.  Lines of unknown products form the NULL category; orders
+    without a score and lines without an order are left out.
+    """
+    lines = items.where(F.col("order_id").isNotNull()).select("order_id", "product_id").distinct()
+    names = products.select("product_id", "product_category_name_english")
+    scored = reviews.where(F.col("avg_review_score").isNotNull()).select("order_id", "avg_review_score")
+    return (
+        lines.join(names, "product_id", "left")
+        .select("order_id", "product_category_name_english").distinct()
+        .join(scored, "order_id")
+        .groupBy("product_category_name_english")
+        .agg(F.count("*").alias("reviewed_orders"), F.avg("avg_review_score").alias("avg_review_score"))
+    )
+
+
+def review_response_time(reviews: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Mean hours from the creation of a review to its answer, by score and buyer state.
+
+    A review of several orders counts once for each; the state is NULL where
+    the order or its buyer is unknown.
+    """
+    answered = reviews.where(
+        F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull()
+    )
+    seconds = F.expr("timestampdiff(SECOND, review_creation_date, review_answer_timestamp)")
+    states = (
+        orders.select("order_id", "customer_id").distinct()
+        .join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+        .select("order_id", "customer_state")
+    )
+    return (
+        answered.select("order_id", "review_score", seconds.alias("seconds"))
+        .join(states, "order_id", "left")
+        .groupBy("review_score", "customer_state")
+        .agg(F.count("*").alias("reviews"), (F.sum("seconds") / F.count("*") / 3600).alias("avg_response_hours"))
+    )
 
 
 def monthly_revenue_by_state(bi_orders_df: DataFrame) -> DataFrame:

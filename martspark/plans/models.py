@@ -18,6 +18,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martspark.operators.lookup import materialize
+
 from martspark.functions.dates import calendar_days
 from martspark.plans.analytics import one_row_per_order
 
@@ -76,7 +78,7 @@ def review_score_model(fct_orders_df: DataFrame) -> DataFrame:
     Returns every reviewed order with ``split``, the actual score and
     ``predicted_score`` (clipped to the 1-5 scale).
     """
-    data = review_features(fct_orders_df)
+    data = materialize(review_features(fct_orders_df))
     assembler = VectorAssembler(inputCols=list(REVIEW_FEATURES), outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01)
     model = Pipeline(stages=[assembler, regression]).fit(data.where(F.col("split") == "train"))
@@ -137,7 +139,7 @@ def late_delivery_model(orders_with_state: DataFrame) -> DataFrame:
     ``customer_state``.  Returns every order with a verdict, its ``split``,
     the actual flag, ``late_probability`` and the predicted flag.
     """
-    data = late_features(orders_with_state)
+    data = materialize(late_features(orders_with_state))
     indexer = StringIndexer(
         inputCols=["state", "month"], outputCols=["state_index", "month_index"],
         handleInvalid="keep",
@@ -155,13 +157,17 @@ def late_delivery_model(orders_with_state: DataFrame) -> DataFrame:
     model = Pipeline(stages=[indexer, encoder, assembler, classifier]).fit(
         data.where(F.col("split") == "train")
     )
-    scored = model.transform(data)
+    scored = model.transform(data).withColumn("late_probability", vector_to_array("probability")[1])
+    # Late orders are rare, so as many are called late as the training orders were.
+    training = scored.where(F.col("split") == "train")
+    share = training.agg(F.avg("label")).first()[0] or 0.0
+    cut = training.approxQuantile("late_probability", [1 - share], 0.001)
     return scored.select(
         "order_id",
         "split",
         F.col("label").cast("int").alias("is_late_delivery"),
-        vector_to_array("probability")[1].alias("late_probability"),
-        F.col("prediction").cast("int").alias("predicted_late"),
+        "late_probability",
+        (F.col("late_probability") > (cut[0] if cut else 0.5)).cast("int").alias("predicted_late"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martspark.operators.lookup import materialize
 from martspark.plans import bi, checks, core, staging
-from martspark.sources.catalog import ensure_database, publish_view
+from martspark.sources.catalog import StoredTable, publish_view, replace_tables
 from martspark.sources.raw import RAW_TABLES
 
 log = logging.getLogger(__name__)
@@ -59,8 +59,10 @@ def catalog_sources(database: str = "raw") -> dict[str, str]:
     return {t: f"`{database}`.`{t}`" for t in RAW_TABLES}
 
 
-def build_staging_layer(spark: SparkSession, raw_sources: Mapping[str, str]) -> DataFrame:
-    """Publish the ten staging views over the raw tables; ``(view_name, row_count)``.
+def build_staging_layer(
+    spark: SparkSession, raw_sources: Mapping[str, str], database: str = "staging"
+) -> DataFrame:
+    """Publish the ten staging views of ``database`` over the raw tables; ``(view_name, row_count)``.
 
     ``raw_sources`` maps each raw table to a SQL reference (a catalog table
     or a ``parquet.`path``` reference).
@@ -68,8 +70,8 @@ def build_staging_layer(spark: SparkSession, raw_sources: Mapping[str, str]) ->
     for name, (table, _) in staging.STAGING_MODELS.items():
         source = raw_sources[table]
         columns = spark.sql(f"SELECT * FROM {source}").columns
-        publish_view(spark, name, staging.staging_view_sql(name, source, columns))
-    return _counts(spark, [(v, f"`{v}`") for v in STAGING_VIEWS], "view_name")
+        publish_view(spark, database, name, staging.staging_view_sql(name, source, columns))
+    return _counts(spark, [(v, f"`{database}`.`{v}`") for v in STAGING_VIEWS], "view_name")
 
 
 def core_models(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -85,19 +87,6 @@ def core_models(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def write_core_table(df: DataFrame, database: str, name: str, buckets: int) -> None:
-    """Overwrite ``database.name``, bucketed on its key where it has one."""
-    writer_df = df
-    writer = None
-    key = CORE_BUCKETS.get(name)
-    if key and buckets > 0:
-        writer_df = df.repartition(buckets, key)
-        writer = writer_df.write.bucketBy(buckets, key).sortBy(key)
-    else:
-        writer = writer_df.write
-    writer.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
-
-
 def build_core_layer(
     spark: SparkSession,
     staged: Mapping[str, DataFrame],
@@ -108,10 +97,9 @@ def build_core_layer(
 
     ``buckets`` defaults to the session's shuffle partition count.
     """
-    ensure_database(spark, database)
     n = buckets if buckets is not None else int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for name, df in core_models(staged).items():
-        write_core_table(df, database, name, n)
+    tables = {name: StoredTable(df, CORE_BUCKETS.get(name)) for name, df in core_models(staged).items()}
+    replace_tables(spark, database, tables, n)
     return _counts(spark, [(t, f"`{database}`.`{t}`") for t in CORE_TABLES], "table_name")
 
 
@@ -120,20 +108,22 @@ def core_tables(spark: SparkSession, database: str = "core") -> dict[str, DataFr
     return {t: spark.table(f"`{database}`.`{t}`") for t in CORE_TABLES}
 
 
-def build_bi_layer(spark: SparkSession, core_database: str = "core") -> DataFrame:
-    """Publish the three BI views over the stored core tables; ``(view_name, row_count)``."""
+def build_bi_layer(
+    spark: SparkSession, core_database: str = "core", database: str = "bi"
+) -> DataFrame:
+    """Publish the three BI views of ``database`` over the stored core tables; ``(view_name, row_count)``."""
     refs = {
         "fct_orders": f"`{core_database}`.`fct_orders`",
         "dim_customers": f"`{core_database}`.`dim_customers`",
     }
     for name, sql in bi.BI_VIEWS.items():
-        publish_view(spark, name, sql.format(**refs))
-    return _counts(spark, [(v, f"`{v}`") for v in BI_VIEWS], "view_name")
+        publish_view(spark, database, name, sql.format(**refs))
+    return _counts(spark, [(v, f"`{database}`.`{v}`") for v in BI_VIEWS], "view_name")
 
 
-def staged_views(spark: SparkSession) -> dict[str, DataFrame]:
+def staged_views(spark: SparkSession, database: str = "staging") -> dict[str, DataFrame]:
     """The published staging views."""
-    return {v: spark.table(f"`{v}`") for v in STAGING_VIEWS}
+    return {v: spark.table(f"`{database}`.`{v}`") for v in STAGING_VIEWS}
 
 
 def build_warehouse(
@@ -153,9 +143,7 @@ def build_warehouse(
     core_counts = build_core_layer(spark, staged_views(spark), core_database, buckets)
     bi_counts = build_bi_layer(spark, core_database)
     results = checks.core_test_suite(core_tables(spark, core_database))
-    results.write.mode("overwrite").format("parquet").saveAsTable(
-        f"`{core_database}`.`core_test_results`"
-    )
+    replace_tables(spark, core_database, {"core_test_results": StoredTable(results)})
     failed = (
         spark.table(f"`{core_database}`.`core_test_results`")
         .where(~F.col("passed"))

@@ -1,39 +1,82 @@
 """Publishing results: catalog databases, stored tables and views.
 
-Stored tables are rebuilt in full with ``overwrite`` and read back by name.
-Views are published from SQL text, which Spark analyses again on every
-read, so a view always sees the current files of the tables it names; a
-view defined from a DataFrame would keep the file listing it was built with.
+Every version of a stored table is written to a folder of its own, and the
+table's name then moves to it.  What an earlier session, or a run that was
+stopped, left behind is therefore never in the way, and a failed run leaves
+the tables as they were.  Views are published from SQL text, which Spark
+analyses again on every read, so a view always sees the current files of the
+tables it names.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
+from martspark.session import configured_checkpoint_dir
+
+#: Names the folder, on shared storage, that stored tables are written to.
+FOLDER_SETTING = "spark.martspark.tables.dir"
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """What a stored table holds, and the key it is bucketed on, if any."""
+
+    rows: DataFrame
+    bucket_key: str | None = None
 
-def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create ``database`` if it does not exist, optionally at ``location``."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
+def ensure_database(spark: SparkSession, database: str) -> None:
+    """Create ``database`` if it does not exist."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
-def publish_table(
-    df: DataFrame,
-    database: str,
-    name: str,
-    partition_by: tuple[str, ...] = (),
-) -> DataFrame:
-    """Write ``df`` as table ``database.name``, replacing earlier content; return it read back."""
-    spark = df.sparkSession
+
+def tables_folder(spark: SparkSession) -> str:
+    """The folder of stored tables: as set, else in the checkpoint folder, else the warehouse."""
+    folder = (
+        spark.conf.get(FOLDER_SETTING, None)
+        or configured_checkpoint_dir(spark)
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    return folder.rstrip("/")
+
+
+def replace_tables(
+    spark: SparkSession, database: str, tables: Mapping[str, StoredTable], buckets: int = 0
+) -> None:
+    """Store ``tables`` in ``database``, replacing earlier content.
+
+    All new versions are written before the first name moves.  Between dropping
+    the old table and renaming the new one a name is missing for a moment.
+    Files of earlier versions stay until the folder is cleaned up.
+    """
     ensure_database(spark, database)
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(f"`{database}`.`{name}`")
-    return spark.table(f"`{database}`.`{name}`")
+    run = uuid.uuid4().hex
+    folder = f"{tables_folder(spark)}/{database}"
+    written = []
+    try:
+        for name, table in tables.items():
+            new = f"`{database}`.`{name}__{run}`"
+            rows, writer = table.rows, table.rows.write
+            if table.bucket_key and buckets > 0:
+                rows = rows.repartition(buckets, table.bucket_key)
+                writer = rows.write.bucketBy(buckets, table.bucket_key).sortBy(table.bucket_key)
+            written.append(new)
+            writer.format("parquet").option("path", f"{folder}/{name}/{run}").saveAsTable(new)
+    except Exception:
+        for new in written:
+            spark.sql(f"DROP TABLE IF EXISTS {new}")
+        raise
+    for name, new in zip(tables, written, strict=True):
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"ALTER TABLE {new} RENAME TO `{database}`.`{name}`")
 
 
-def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
-    """Publish session view ``name`` defined by ``sql``; return it."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {sql}")
-    return spark.table(f"`{name}`")
+def publish_view(spark: SparkSession, database: str, name: str, sql: str) -> None:
+    """Publish view ``database.name`` defined by ``sql``, replacing an earlier one."""
+    ensure_database(spark, database)
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {sql}")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from martspark.sources.catalog import ensure_database
+from martspark.sources.catalog import StoredTable, replace_tables
 from martspark.sources.raw import RAW_TABLES
 
 # Source file of each raw table.
@@ -112,7 +112,7 @@ def read_source_csv(
     """All records of one source file as text columns, by position, failing on malformed rows.
 
     ``multi_line`` allows line breaks inside quoted fields; a file read that
-    way is parsed by one task, so large sources should arrive as many files.
+    way is parsed by one task.
     """
     schema = StructType([StructField(n, StringType(), True) for n in column_names])
     df = (
@@ -130,6 +130,16 @@ def read_source_csv(
     )
 
 
+def has_inner_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of the file runs over several lines.
+
+    Quotes come in pairs, so a line with an odd number of them starts or ends
+    inside a field.  The scan is split across tasks.
+    """
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def with_lineage(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Append ``_loaded_at`` (one instant per load run) before ``_source_file``."""
     data = [c for c in df.columns if c != "_source_file"]
@@ -146,14 +156,13 @@ def load_raw_layer(
     database: str = "raw",
     files: Mapping[str, str] | None = None,
     loaded_at: dt.datetime | None = None,
-    single_line_tables: Sequence[str] = (),
 ) -> DataFrame:
     """Load the nine source files into raw tables of ``database``, replacing earlier loads.
 
     Returns one row per table: ``table_name``, ``source_file`` and
-    ``rows_loaded``, counted from the stored table.  ``single_line_tables``
-    names tables known to have no line breaks inside fields, whose files can
-    then be split across tasks.
+    ``rows_loaded``, counted from the stored table.  Files without line breaks
+    inside fields are split across tasks.  All tables are written before any is
+    replaced, so a malformed record leaves every earlier table as it was.
     """
     files = dict(files or DEFAULT_SOURCE_FILES)
     missing = [t for t in RAW_TABLES if t not in files]
@@ -167,14 +176,12 @@ def load_raw_layer(
     named = normalize_column_names(headers_frame(spark, headers)).collect()
     columns = {t: [r.column_name for r in sorted((r for r in named if r.table_name == t), key=lambda r: r.position)] for t in RAW_TABLES}
 
-    ensure_database(spark, database)
+    tables = {}
     for table in RAW_TABLES:
-        df = read_source_csv(
-            spark, f"{base}/{files[table]}", columns[table], table not in single_line_tables
-        )
-        with_lineage(df, loaded_at).write.mode("overwrite").format("parquet").saveAsTable(
-            f"`{database}`.`{table}`"
-        )
+        path = f"{base}/{files[table]}"
+        rows = read_source_csv(spark, path, columns[table], has_inner_line_breaks(spark, path))
+        tables[table] = StoredTable(with_lineage(rows, loaded_at))
+    replace_tables(spark, database, tables)
 
     parts = [
         spark.table(f"`{database}`.`{t}`").agg(F.count(F.lit(1)).alias("rows_loaded")).select(

@@ -62,3 +62,9 @@ def test_decimal_text(spark):
 def test_parsers_keep_every_row(spark):
     df = spark.createDataFrame([("x",), ("1",)], "s string")
     assert df.select(parse_integer("s"), parse_money("s"), parse_timestamp("s"), F.lit(1)).count() == 2
+
+
+def test_a_final_line_feed_or_an_exponent_is_other_text(spark):
+    row = spark.createDataFrame([("12\n", "2017-01-01\n", "1e3", "2.0")], "m string, t string, e string, i string")
+    got = row.select(parse_money("m"), parse_timestamp("t"), parse_integer("e"), parse_integer("m"), parse_integer("i"))
+    assert tuple(got.first()) == (None, None, None, None, 2)
