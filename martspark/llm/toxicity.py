@@ -73,8 +73,9 @@ def word_scores(chunk: Chunk, model: ToxicityModel) -> np.ndarray:
     return scores - model.drift
 
 
-def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
+def maximal_segments(scores: np.ndarray | list[float]) -> list[tuple[int, int, float]]:
     """Every maximal-scoring run of words as (first, last + 1, score), in one linear scan."""
+    scores = np.asarray(scores, float)
     sums = np.concatenate([[0.0], np.cumsum(scores)])
     kept: list[tuple[int, int, float, float, int]] = []  # first, end, sum before, sum after, link
     for at in np.flatnonzero(scores > 0):
