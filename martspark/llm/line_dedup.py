@@ -37,12 +37,16 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _shingles(wide: Column) -> Column:
-    """Hashes of a line's distinct shingles; a line that is shorter than one is a shingle itself."""
+    """Hashes of a line's distinct shingles; a line that is shorter than one is a shingle itself.
+
+    32 bits are enough to tell the shingles of two lines apart, and take half
+    the room in the checkpoint folder.
+    """
     last = F.greatest((F.length(wide) / WIDTH).cast("int") - SHINGLE, F.lit(0))
     return F.array_distinct(
         F.transform(
             F.sequence(F.lit(0), last),
-            lambda at: F.xxhash64(F.substring(wide, at * WIDTH + 1, F.lit(SHINGLE * WIDTH))),
+            lambda at: F.hash(F.substring(wide, at * WIDTH + 1, F.lit(SHINGLE * WIDTH))),
         )
     )
 

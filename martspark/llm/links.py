@@ -105,7 +105,7 @@ def group_similar(
     """Components of the items that share a bucket and are similar.
 
     ``members`` has the columns node and bucket.  ``sets_of`` takes nodes
-    (column node) and returns their sets of 64-bit elements (columns node and
+    (column node) and returns their sets of hashes (columns node and
     set).  Returns node and component for every node with a similar one.
 
     Every item of a bucket is first compared with the bucket's smallest item,
