@@ -78,8 +78,8 @@ def fit_secret_model(documents: DataFrame, rows: int = 10_000, prior: float = 0.
 
     The samples come from the ``rows`` documents (columns doc_id and text) with
     the smallest hashes: their secrets of known form, and all their other runs
-    of six or more key characters.  ``prior`` is added to each pair's count, so
-    unseen pairs count as equally likely.  Entry ``i * len(ALPHABET) + j`` is
+    of six or more key characters.  ``prior`` is added to the count of each
+    pair: evenly for secrets, and by the second character for ordinary text.  Entry ``i * len(ALPHABET) + j`` is
     for character ``i`` followed by ``j``.
     """
     chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
@@ -103,6 +103,10 @@ def fit_secret_model(documents: DataFrame, rows: int = 10_000, prior: float = 0.
         first, second = (ALPHABET.find(c) for c in row.pair)
         if first >= 0 and second >= 0:
             counts[row.secret][first * size + second] += row.n
+    # Ordinary text is known by its letters: an unseen pair is as likely there as its second character.
+    seen = [sum(counts[0][second::size]) for second in range(size)]
+    for at in range(size * size):
+        counts[0][at] += prior * size * (seen[at % size] / sum(seen)) - prior
     ratios = []
     for first in range(size):
         part = slice(first * size, (first + 1) * size)
