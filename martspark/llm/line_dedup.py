@@ -1,11 +1,11 @@
 """Removing repeated lines from a corpus, near copies included.
 
-A line is the set of its character shingles.  Its signature takes the shingles
-that start a word and keeps, for each of some constants, the hash closest to
-it; two lines agree in an entry with the probability of their similarity, so
-groups of entries serve as buckets.  Lines that share a bucket are compared exactly, similar ones are
-linked, and of every group of linked lines the corpus keeps one.  All of it runs
-as Spark expressions.
+A line is the set of its character shingles.  Its signature takes a sample of
+them, chosen by their hash, and keeps the smallest value under each of some
+permutations; two lines agree in an entry with the probability of their
+similarity, so groups of entries serve as buckets.  Lines that share a bucket
+are compared exactly, similar ones are linked, and of every group of linked
+lines the corpus keeps one.  All of it runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from martspark.llm.links import group_similar
 
 SHINGLE = 9
-BANDS = 7
-ROWS = 4
-#: Evenly spread over all 32-bit numbers, so that the entries depend on different hashes.
-CONSTANTS = [(2 * i + 1) * (1 << 32) // (2 * BANDS * ROWS) - (1 << 31) for i in range(BANDS * ROWS)]
-#: Signatures sample the shingles that start a word.  East Asian scripts start one at every
-#: character, and long runs without any are sampled after some of their characters.
-PLACE = r"(?<![a-ik-pr-wyA-Z1-46-9\u00C0-\u0DFF])"
+BANDS = 9
+ROWS = 5
+#: Signatures take the first shingle of a line and, of the others, one in so many.
+SAMPLING = 4
+LOW_BITS = (1 << 32) - 1
+#: Odd factors permute the 32-bit numbers, each in its own way; products fit into 64 bits.
+FACTORS = [(2 * i + 1) * 0x9E3779B1 % (1 << 31) | 1 for i in range(BANDS * ROWS)]
 #: Characters of fixed width, so that a shingle is found without counting from the start.
 WIDE, WIDTH = "utf-32", 4
 BLANK = r"\A[\x20\x09-\x0D]*\z"
@@ -36,39 +36,47 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def _shingles(wide: Column) -> Column:
-    """Hashes of a line's distinct shingles; a line that is shorter than one is a shingle itself.
+def _places(wide: Column) -> Column:
+    """Where a line's shingles start; a line that is shorter than one is a shingle itself."""
+    return F.sequence(F.lit(0), F.greatest((F.length(wide) / WIDTH).cast("int") - SHINGLE, F.lit(0)))
+
+
+def _shingle(wide: Column | str, at: Column) -> Column:
+    """The hash of one shingle.
 
     32 bits are enough to tell the shingles of two lines apart, and take half
     the room in the checkpoint folder.
     """
-    last = F.greatest((F.length(wide) / WIDTH).cast("int") - SHINGLE, F.lit(0))
-    return F.array_distinct(
-        F.transform(
-            F.sequence(F.lit(0), last),
-            lambda at: F.hash(F.substring(wide, at * WIDTH + 1, F.lit(SHINGLE * WIDTH))),
-        )
-    )
+    return F.hash(F.substring(wide, at * WIDTH + 1, F.lit(SHINGLE * WIDTH)))
 
 
-def _signatures(lines: DataFrame) -> DataFrame:
-    """Per distinct line its first document, in how many it stands, and its buckets."""
-    sampled = F.regexp_extract_all("line", F.lit(f"{PLACE}(?=(.{{1,{SHINGLE}}}))"), F.lit(1))
-    hashes = F.transform(sampled, lambda shingle: F.hash(shingle))
+def _shingles(wide: Column) -> Column:
+    """Hashes of a line's distinct shingles."""
+    return F.array_distinct(F.transform(_places(wide), lambda at: _shingle(wide, at)))
 
-    def nearest(hashes: Column, constant: int) -> Column:
-        return F.array_min(F.transform(hashes, lambda value: value.bitwiseXOR(F.lit(constant))))
 
-    def buckets(hashes: Column) -> Column:
-        entries = [nearest(hashes, constant) for constant in CONSTANTS]
-        return F.array(
-            *(F.xxhash64(F.lit(band), *entries[band * ROWS : (band + 1) * ROWS]) for band in range(BANDS))
-        )
+def _signatures(lines: DataFrame) -> DataFrame:
+    """Per distinct line its first document, in how many it stands, and its buckets.
 
-    return (
-        lines.groupBy("node", "line").agg(F.min("doc_id").alias("owner"), F.count("*").alias("documents"))
-        .select("node", "owner", "documents", F.transform(F.array(hashes), buckets)[0].alias("buckets"))
+    Each shingle becomes a row, so that generated code computes the minima; the
+    rows of a line stay in the partition that holds the line.
+    """
+    distinct = lines.groupBy("node").agg(
+        F.min("line").alias("line"), F.min("doc_id").alias("owner"), F.count("*").alias("documents")
+    )
+    wide = distinct.withColumn("wide", F.encode("line", WIDE))
+    shingles = (
+        wide.select("node", "owner", "documents", "wide", F.explode(_places(F.col("wide"))).alias("at"))
+        .withColumn("hash", _shingle("wide", F.col("at")).cast("long").bitwiseAND(F.lit(LOW_BITS)))
+        .filter((F.col("at") == 0) | (F.col("hash") % SAMPLING == 0))
+    )
+    minima = [F.min((F.col("hash") * factor).bitwiseAND(F.lit(LOW_BITS))) for factor in FACTORS]
+    entries = [f"entry_{number}" for number in range(len(FACTORS))]
+    signed = shingles.groupBy("node", "owner", "documents").agg(
+        *(least.alias(entry) for least, entry in zip(minima, entries))
     )
+    buckets = [F.xxhash64(F.lit(band), *entries[band * ROWS : (band + 1) * ROWS]) for band in range(BANDS)]
+    return signed.select("node", "owner", "documents", F.array(*buckets).alias("buckets"))
 
 
 def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
