@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martspark.llm.links import group_similar
+from martspark.llm.links import group_similar, written_once
 
 SHINGLE = 9
 BANDS = 9
@@ -28,12 +28,15 @@ WIDE, WIDTH = "utf-32", 4
 BLANK = r"\A[\x20\x09-\x0D]*\z"
 
 
+def _document() -> Column:
+    """A number for each document; rows that repeat an id and its text are one document."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _lines(documents: DataFrame) -> DataFrame:
-    """Every document's distinct lines with a word: columns doc_id, line and node, its hash."""
-    lines = F.filter(F.split("text", "\n"), lambda line: ~line.rlike(BLANK))
-    return documents.select("doc_id", F.explode(F.array_distinct(lines)).alias("line")).withColumn(
-        "node", F.xxhash64("line")
-    )
+    """Every line with a word: columns document, doc_id, at (its place), line and node (its hash)."""
+    lines = documents.select(_document().alias("document"), "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    return lines.filter(~F.col("line").rlike(BLANK)).withColumn("node", F.xxhash64("line"))
 
 
 def _places(wide: Column) -> Column:
@@ -56,39 +59,41 @@ def _shingles(wide: Column) -> Column:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """Per distinct line its first document, in how many it stands, and its buckets.
+    """Per distinct line its first place in the corpus, how often it occurs, and its buckets.
 
     Each shingle becomes a row, so that generated code computes the minima; the
     rows of a line stay in the partition that holds the line.
     """
+    # A null id comes last, so a document with an id keeps the line.
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "document", "at")
     distinct = lines.groupBy("node").agg(
-        F.min("line").alias("line"), F.min("doc_id").alias("owner"), F.count("*").alias("documents")
+        F.min("line").alias("line"), F.min(place).alias("first"), F.count("*").alias("times")
     )
     wide = distinct.withColumn("wide", F.encode("line", WIDE))
     shingles = (
-        wide.select("node", "owner", "documents", "wide", F.explode(_places(F.col("wide"))).alias("at"))
+        wide.select("node", "first", "times", "wide", F.explode(_places(F.col("wide"))).alias("at"))
         .withColumn("hash", _shingle("wide", F.col("at")).cast("long").bitwiseAND(F.lit(LOW_BITS)))
         .filter((F.col("at") == 0) | (F.col("hash") % SAMPLING == 0))
     )
     minima = [F.min((F.col("hash") * factor).bitwiseAND(F.lit(LOW_BITS))) for factor in FACTORS]
     entries = [f"entry_{number}" for number in range(len(FACTORS))]
-    signed = shingles.groupBy("node", "owner", "documents").agg(
+    signed = shingles.groupBy("node", "first", "times").agg(
         *(least.alias(entry) for least, entry in zip(minima, entries))
     )
     buckets = [F.xxhash64(F.lit(band), *entries[band * ROWS : (band + 1) * ROWS]) for band in range(BANDS)]
-    return signed.select("node", "owner", "documents", F.array(*buckets).alias("buckets"))
+    return signed.select("node", "first", "times", F.array(*buckets).alias("buckets"))
 
 
 def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``documents`` with repeated lines taken out of ``text``, and columns lines and removed.
 
     Lines are linked if they share ``similarity`` of their distinct shingles of
-    nine characters.  Of all lines that links connect, the corpus keeps one: in
-    the document with the smallest id.  ``lines`` counts a document's lines with
-    a word and ``removed`` those taken out.  Blank lines stay, all other columns
-    stay, and so does every row; a text of which nothing is left is empty.  A
-    null text stays null.  Rows with the same id, null included, count as one
-    document.
+    nine characters.  Of all lines that links connect, the corpus keeps one: the
+    first in the document with the smallest id.  ``lines`` counts a document's
+    lines with a word and ``removed`` those taken out.  Blank lines stay, all
+    other columns stay, and so does every row; a text of which nothing is left
+    is empty.  A null text stays null.  Rows that repeat both id and text count
+    as one document and keep the same lines.
     """
     lines = _lines(documents)
     signed = _signatures(lines).checkpoint()
@@ -96,45 +101,40 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     def sets_of(nodes: DataFrame) -> DataFrame:
         wide = F.encode("line", WIDE)
         return (
-            lines.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
+            lines.select("node", "line").join(written_once(nodes), "node", "left_semi")
+            .groupBy("node").agg(F.min("line").alias("line"))
             .select("node", F.transform(F.array(wide), _shingles)[0].alias("set"))
         )
 
     groups = group_similar(signed.select("node", F.explode("buckets").alias("bucket")), sets_of, similarity)
     repeated = (
-        signed.join(groups, "node", "left").filter("documents > 1 or component is not null")
-        .select("node", "owner", F.coalesce("component", "node").alias("component"))
+        signed.join(groups, "node", "left").filter("times > 1 or component is not null")
+        .select("node", "first", F.coalesce("component", "node").alias("component"))
     )
-    # A null owner comes last, so a document with an id keeps the line.
-    order = F.struct(F.col("owner").isNull().alias("last"), "owner", "node")
-    keepers = repeated.groupBy("component").agg(F.min(order).alias("keeper")).select(
-        "component", F.col("keeper.owner").alias("keeper"), F.col("keeper.node").alias("kept_node")
-    )
-    verdicts = repeated.join(keepers, "component").select("node", "keeper", "kept_node")
-    stays = F.col("doc_id").eqNullSafe(F.col("keeper")) & (F.col("node") == F.col("kept_node"))
-    out = (
-        lines.join(verdicts, "node").filter(~stays)
-        .groupBy("doc_id").agg(F.collect_set("line").alias("__out")).withColumnRenamed("doc_id", "__id")
-    )
-
-    # A blank line is marked with its place, as equal lines are merged; no line holds a line feed.
-    marked = F.transform(
-        F.split("text", "\n"),
-        lambda line, at: F.when(line.rlike(BLANK), F.concat(at.cast("string"), F.lit("\n"), line)).otherwise(line),
+    keepers = repeated.groupBy("component").agg(F.min("first").alias("keeper"))
+    verdicts = written_once(
+        repeated.join(keepers, "component")
+        .select("node", F.col("keeper.document").alias("keeper"), F.col("keeper.at").alias("kept_at"))
     )
-    none = F.array().cast("array<string>")
-    left = F.transform(
-        F.array_except(marked, F.coalesce("__out", none)), lambda line: F.substring_index(line, "\n", -1)
+    removed = written_once(
+        lines.select("document", "at", "node").join(verdicts, "node")
+        .filter("document <> keeper or at <> kept_at")
+        .groupBy("document").agg(F.collect_set("at").alias("__out"))
+        .withColumnRenamed("document", "__document")
     )
 
-    def worded(lines: Column) -> Column:
-        return F.size(F.filter(lines, lambda line: ~line.rlike(BLANK)))
+    def without_removed(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__out")
+        return F.array_join(F.transform(places, lambda at: F.get(lines, at)), "\n")
 
-    joined = documents.join(out, F.col("doc_id").eqNullSafe(F.col("__id")), "left")
+    split = F.split("text", "\n")
+    worded = F.size(F.filter(split, lambda line: ~line.rlike(BLANK)))
     return (
-        joined.withColumn("__left", left)
-        .withColumn("lines", F.when(F.col("text").isNull(), 0).otherwise(worded(F.split("text", "\n"))))
-        .withColumn("removed", F.col("lines") - F.when(F.col("text").isNull(), 0).otherwise(worded(F.col("__left"))))
-        .withColumn("text", F.array_join("__left", "\n"))
-        .drop("__id", "__out", "__left")
+        documents.withColumn("__document", _document()).join(removed, "__document", "left")
+        .withColumn("lines", F.when(F.col("text").isNull(), 0).otherwise(worded))
+        .withColumn("removed", F.when(F.col("__out").isNull(), 0).otherwise(F.size("__out")))
+        .withColumn("text", F.when(F.col("__out").isNull(), F.col("text")).otherwise(
+            F.transform(F.array(split), without_removed)[0]
+        ))
+        .drop("__document", "__out")
     )

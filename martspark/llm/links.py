@@ -8,6 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: A table of a few numbers a row is broadcast up to so many rows, some tens of MB.
+BROADCAST_ROWS = 1_000_000
+
+
+def written_once(narrow: DataFrame) -> DataFrame:
+    """``narrow`` from the checkpoint folder, to be broadcast by joins if its rows are few.
+
+    It must have numbers only.  Joins with a larger one shuffle both sides.
+    """
+    narrow = narrow.checkpoint()
+    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every node in ``links`` (columns a and b, one row for each link).
 
@@ -115,7 +128,9 @@ def group_similar(
     looked at, and only across groups.  No link between two groups is lost, and
     no pairs are made within a group.
     """
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1").select("bucket")
+    crowded = written_once(
+        members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1").select("bucket")
+    )
     shared = members.join(crowded, "bucket").checkpoint()
     sets = sets_of(shared.select("node").distinct()).select("node", "set").checkpoint()
     links = _similar(_stars(shared), sets, similarity).checkpoint()
