@@ -53,9 +53,12 @@ def _shingle(wide: Column | str, at: Column) -> Column:
     return F.hash(F.substring(wide, at * WIDTH + 1, F.lit(SHINGLE * WIDTH)))
 
 
-def _shingles(wide: Column) -> Column:
+def _shingles_of(line: Column) -> Column:
     """Hashes of a line's distinct shingles."""
-    return F.array_distinct(F.transform(_places(wide), lambda at: _shingle(wide, at)))
+    return F.transform(
+        F.array(F.encode(line, WIDE)),
+        lambda wide: F.array_distinct(F.transform(_places(wide), lambda at: _shingle(wide, at))),
+    )[0]
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
@@ -99,14 +102,15 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     signed = _signatures(lines).checkpoint()
 
     def sets_of(nodes: DataFrame) -> DataFrame:
-        wide = F.encode("line", WIDE)
         return (
             lines.select("node", "line").join(written_once(nodes), "node", "left_semi")
-            .groupBy("node").agg(F.min("line").alias("line"))
-            .select("node", F.transform(F.array(wide), _shingles)[0].alias("set"))
+            .groupBy("node").agg(F.min("line").alias("set"))
         )
 
-    groups = group_similar(signed.select("node", F.explode("buckets").alias("bucket")), sets_of, similarity)
+    # A line takes less room than its shingles, which are made where two lines are compared.
+    groups = group_similar(
+        signed.select("node", F.explode("buckets").alias("bucket")), sets_of, similarity, _shingles_of
+    )
     repeated = (
         signed.join(groups, "node", "left").filter("times > 1 or component is not null")
         .select("node", "first", F.coalesce("component", "node").alias("component"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Items of a bucket with so many at most are compared one by one.
+SMALL_BUCKET = 8
 #: A table of a few numbers a row is broadcast up to so many rows, some tens of MB.
 BROADCAST_ROWS = 1_000_000
 
@@ -61,13 +63,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return members.union(edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: float, set_of: Callable[[Column], Column]) -> DataFrame:
     """The pairs (columns a and b) whose sets share at least ``similarity`` of their union."""
-    both = F.size(F.array_intersect("left", "right"))
+
+    def alike(pair: Column) -> Column:
+        both = F.size(F.array_intersect(pair["left"], pair["right"]))
+        return both >= similarity * (F.size(pair["left"]) + F.size(pair["right"]) - both)
+
+    pair = F.struct(set_of(F.col("left")).alias("left"), set_of(F.col("right")).alias("right"))
     return (
         pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("left")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("set").alias("right")), "b")
-        .filter(both >= similarity * (F.size("left") + F.size("right") - both))
+        .filter(F.transform(F.array(pair), alike)[0])
         .select("a", "b")
     )
 
@@ -86,9 +93,19 @@ def _largest_groups(named: DataFrame) -> DataFrame:
     """For each bucket that holds several groups, its largest one."""
     return (
         named.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-        .groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("groups"))
-        .filter("groups > 1").select("bucket", F.col("top.component").alias("largest"))
+        .groupBy("bucket").agg(
+            F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("groups"), F.sum("size").alias("held")
+        )
+        .filter("groups > 1").select("bucket", F.col("top.component").alias("largest"), "held")
+    )
+
+
+def _between_groups(named: DataFrame) -> DataFrame:
+    """The pairs of items that share a bucket and are in different groups; for small buckets only."""
+    one, other = (
+        named.select("bucket", F.col("node").alias(side), F.col("component").alias(f"of_{side}")) for side in ("a", "b")
     )
+    return one.join(other, "bucket").filter("of_a <> of_b and a < b").select("a", "b").distinct()
 
 
 def _rare_elements(sets: DataFrame, similarity: float) -> DataFrame:
@@ -113,17 +130,22 @@ def _rare_elements(sets: DataFrame, similarity: float) -> DataFrame:
 
 
 def group_similar(
-    members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], similarity: float
+    members: DataFrame,
+    sets_of: Callable[[DataFrame], DataFrame],
+    similarity: float,
+    set_of: Callable[[Column], Column] = lambda held: held,
 ) -> DataFrame:
     """Components of the items that share a bucket and are similar.
 
     ``members`` has the columns node and bucket.  ``sets_of`` takes nodes
     (column node) and returns their sets of hashes (columns node and
-    set).  Returns node and component for every node with a similar one.
+    set), or something shorter that ``set_of`` turns into the set.  Returns node
+    and component for every node with a similar one.
 
     Every item of a bucket is first compared with the bucket's smallest item,
     which joins most groups of near copies with one comparison for each item.
-    Items of buckets that still hold several groups are then compared by an
+    Where a small bucket still holds several groups, the items of different
+    groups are compared one by one.  Those of larger buckets are compared by an
     exact set join: only sets that share one of their rarest elements are
     looked at, and only across groups.  No link between two groups is lost, and
     no pairs are made within a group.
@@ -133,13 +155,18 @@ def group_similar(
     )
     shared = members.join(crowded, "bucket").checkpoint()
     sets = sets_of(shared.select("node").distinct()).select("node", "set").checkpoint()
-    links = _similar(_stars(shared), sets, similarity).checkpoint()
+    links = _similar(_stars(shared), sets, similarity, set_of).checkpoint()
     groups = connected_components(links)
 
     named = _with_groups(shared, groups)
-    apart = named.join(_largest_groups(named), "bucket").select("node").distinct()
-    rare = _rare_elements(sets.join(apart, "node", "left_semi"), similarity).checkpoint()
-    links = _hung(groups).union(_similar(_across(_stars(rare), groups), sets, similarity)).checkpoint()
+    mixed = named.join(_largest_groups(named), "bucket").checkpoint()
+    between = _between_groups(mixed.filter(F.col("held") <= SMALL_BUCKET))
+    apart = mixed.filter(F.col("held") > SMALL_BUCKET).select("node").distinct()
+    rare = _rare_elements(
+        sets.join(apart, "node", "left_semi").select("node", set_of(F.col("set")).alias("set")), similarity
+    ).checkpoint()
+    pairs = between.union(_across(_stars(rare), groups)).distinct()
+    links = _hung(groups).union(_similar(pairs, sets, similarity, set_of)).checkpoint()
     groups = connected_components(links)
 
     named = _with_groups(rare, groups)
@@ -157,7 +184,7 @@ def group_similar(
         .filter((F.col("at") <= F.col("size") - agree + 1) & (F.col("own_at") <= F.col("own") - agree + 1))
         .select("a", F.col("node").alias("b")).distinct()
     )
-    return connected_components(_hung(groups).union(_similar(rest, sets, similarity)))
+    return connected_components(_hung(groups).union(_similar(rest, sets, similarity, set_of)))
 
 
 def _hung(groups: DataFrame) -> DataFrame:
