@@ -3,17 +3,20 @@
 Every source gets a target number of words.  A source below its target is
 taken whole as often as it fits, and the rest is a sample: each document gets a
 random number, its odds are divided by the odds of being included, and the
-documents with the smallest results are taken until the words are reached.  The
-sample size is thus fixed while documents can have unequal odds.
+documents are taken in the order of the results.  One that is longer than the
+words still missing is passed over, so a long document does not end the sample.
+The sample size is thus fixed while documents can have unequal odds.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Steps in which documents of one source are counted before the last step is sorted.
-STEPS = 1 << 16
+#: Documents of one source are counted in steps of about so many; single steps are put in order.
+STEP_DOCUMENTS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -51,6 +54,81 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_copies: in
     return weighed.withColumn("target", target).drop("weight")
 
 
+def _limits(drawn: DataFrame, plan: DataFrame) -> DataFrame:
+    """From where on in a source's order which size is too long (columns __for and limits).
+
+    Takes the documents with words (columns __source, rank and size) and the
+    words to fill (columns __source and rest).  Whole steps are taken while
+    their fitting documents fit together.  The step in which they no longer do
+    is gone through one by one, and the search goes on behind it with the words
+    that are left, until all that still fit do so together.
+    """
+
+    def limit(step: Column, value: Column, size: Column) -> Column:
+        return F.struct(F.struct(step.alias("step"), value.alias("value")).alias("start"), size.alias("size"))
+
+    def next_document(now: Column, document: Column) -> Column:
+        fits = document["words"] <= now["gap"]
+        longest = F.least(now["gap"], document["size"] - 1.0)
+        passed = F.concat(now["limits"], F.array(limit(document["step"], document["value"], longest)))
+        return F.when(document["size"] > now["longest"], now).otherwise(
+            F.struct(
+                F.when(fits, now["gap"] - document["words"]).otherwise(now["gap"]).alias("gap"),
+                F.when(fits, now["longest"]).otherwise(longest).alias("longest"),
+                F.when(fits, now["limits"]).otherwise(passed).alias("limits"),
+            )
+        )
+
+    start = limit(F.lit(0).cast("long"), F.lit(0.0), F.col("rest"))
+    state = plan.select(
+        F.col("__source").alias("__for"), F.lit(-1).cast("long").alias("done"),
+        F.struct(F.col("rest").alias("gap"), F.col("rest").alias("longest"), F.array(start).alias("limits")).alias("now"),
+    )
+    states = []
+    while not state.isEmpty():
+        states.append(state)
+        fitting = drawn.join(state, F.col("__source").eqNullSafe(F.col("__for"))).filter(
+            (F.col("rank.step") > F.col("done")) & (F.col("size") <= F.col("now.longest"))
+        )
+        by_step = fitting.groupBy("__for", "rank.step", "now.gap").agg(F.sum("size").alias("words"))
+        reach = F.sum("words").over(Window.partitionBy("__for").orderBy("step"))
+        full = (
+            by_step.withColumn("reach", reach).filter("reach > gap")
+            .groupBy("__for").agg(F.min(F.struct("step", F.col("reach") - F.col("words"))).alias("full"))
+            .select(F.col("__for").alias("__of"), F.col("full.step").alias("full"), F.col("full.col2").alias("before"))
+        )
+        # Repeated rows have one rank and are taken or passed over together.
+        together = (
+            fitting.join(full, F.col("__for").eqNullSafe(F.col("__of")) & (F.col("rank.step") == F.col("full")))
+            .groupBy("__for", "full", "before", "now", "rank").agg(F.min("size").alias("size"), F.sum("size").alias("words"))
+        )
+        ordered = F.sort_array(F.collect_list(F.struct("rank.step", "rank.value", "size", "words")))
+        left = F.struct(
+            (F.col("now.gap") - F.col("before")).alias("gap"), F.col("now.longest").alias("longest"),
+            F.col("now.limits").alias("limits"),
+        )
+        after = F.least("then.gap", "then.longest")
+        behind = limit(F.col("full") + 1, F.lit(0.0), after)
+        state = (
+            together.groupBy("__for", "full", "before", "now").agg(ordered.alias("documents"))
+            .withColumn("then", F.aggregate("documents", left, next_document))
+            .select(
+                "__for", F.col("full").alias("done"),
+                F.struct(
+                    F.col("then.gap").alias("gap"), after.alias("longest"),
+                    F.concat("then.limits", F.array(behind)).alias("limits"),
+                ).alias("now"),
+            )
+            .checkpoint()
+        )
+    if not states:
+        return state.select("__for", "now.limits")
+    return (
+        reduce(DataFrame.union, states).groupBy("__for")
+        .agg(F.max_by("now.limits", "done").alias("limits")).checkpoint()
+    )
+
+
 def mix_sources(
     documents: DataFrame,
     weights: tuple[float, ...] = (1.0, 2.0, 3.0),
@@ -64,28 +142,27 @@ def mix_sources(
     ``size`` counts the words of the text and ``copies`` says how often the mix
     takes the document, 0 to ``most_copies``.  Documents of fewer than
     ``short_words`` words have ``short_odds`` times the odds of the others of
-    their source.  Documents are taken while they fit into the source's words,
-    and the best-fitting one of the rest fills the gap.  The same rows give the
-    same mix in any order.  Null sources form one source, null and empty texts
-    have size 0, and repeated rows are judged alike.
+    their source.  Documents are taken in random order, each one that fits into
+    the words its source still lacks, until none is left that does.  The same
+    rows give the same mix in any order.  Null sources form one source, null and
+    empty texts have size 0 and are taken by their odds alone, and repeated rows
+    are judged alike: where they do not fit together, the source is filled up
+    with shorter documents.
     """
     sized = documents.withColumn("size", word_count(F.col("text")))
-    rank = F.col("__rank")
 
     def ranked(rows: DataFrame) -> DataFrame:
-        """Random odds divided by inclusion odds, brought to 0..1, and the step they fall into."""
+        """Random odds divided by the document's own, brought to 0..1, and the step they fall into."""
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 11)
         chance = (bits + 0.5) / float(1 << 53)
-        share = F.col("part") * F.when(F.col("size") < short_words, short_odds).otherwise(1.0)
-        odds = chance / (1 - chance) * (1 - F.col("part"))
-        value = odds / (odds + share)
-        rows = rows.withColumn("__value", F.coalesce(value, F.lit(0.0)))
-        return rows.withColumn("__step", F.floor(F.col("__value") * STEPS)).withColumn(
-            "__rank", F.struct("__value", "doc_id", "size")
-        )
+        own = F.when(F.col("size") < short_words, short_odds).otherwise(1.0)
+        value = chance / (chance + (1 - chance) * own)
+        return rows.withColumn("rank", F.struct(F.floor(value * F.col("steps")).alias("step"), value.alias("value")))
 
     slim = sized.select("doc_id", "source", "size").checkpoint()
-    sizes = slim.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = slim.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.ceil(F.count("*") / STEP_DOCUMENTS).alias("steps")
+    )
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.least(F.floor(ratio + 1e-9), F.lit(most_copies))
     plan = (
@@ -97,48 +174,14 @@ def mix_sources(
         .checkpoint()
     )
     same = F.col("source").eqNullSafe(F.col("__source"))
-    drawn = ranked(slim.join(plan.filter("part > 0"), same)).drop("source")
-
-    by_step = drawn.groupBy("__source", "__step", "rest").agg(F.sum("size").alias("words"))
-    before = F.sum("words").over(Window.partitionBy("__source").orderBy("__step")) - F.col("words")
-    last = (
-        by_step.withColumn("before", before).filter("before <= rest")
-        .groupBy("__source").agg(F.max(F.struct("__step", "before")).alias("last"))
-        .select(F.col("__source").alias("__of"), F.col("last.__step").alias("last_step"), "last.before")
-    )
-    here = F.col("__source").eqNullSafe(F.col("__of"))
-    # Only the documents of the step in which the words run out are put in order.
-    edge = drawn.join(last, here & (F.col("__step") == F.col("last_step")))
-    reach = F.col("before") + F.sum("size").over(
-        Window.partitionBy("__source").orderBy("__rank").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    cuts = (
-        edge.withColumn("reach", reach)
-        .groupBy("__source", "last_step", "before", "rest")
-        .agg(
-            F.max(F.when(F.col("reach") <= F.col("rest"), rank)).alias("cut"),
-            F.max(F.when(F.col("reach") <= F.col("rest"), F.col("reach"))).alias("reach"),
-        )
-        .select(
-            F.col("__source").alias("__of"), "last_step", "cut",
-            (F.col("rest") - F.coalesce("reach", "before")).alias("gap"),
-        )
-        .checkpoint()
-    )
-    taken = (F.col("__step") < F.col("last_step")) | (
-        (F.col("__step") == F.col("last_step")) & F.coalesce(rank <= F.col("cut"), F.lit(False))
-    )
-    fill = (
-        drawn.join(cuts, here).filter(~taken & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
-        .groupBy("__source").agg(F.max(F.struct("size", "__rank")).alias("fill"))
-        .select(F.col("__source").alias("__for"), F.col("fill.__rank").alias("fill"))
-    )
-    plan = (
-        plan.join(cuts, here, "left").drop("__of")
-        .join(fill, F.col("__source").eqNullSafe(F.col("__for")), "left").drop("__for")
-    )
+    partly = plan.filter("part > 0")
+    drawn = ranked(slim.filter("size > 0").join(partly, same)).select("__source", "rank", "size")
+    plan = plan.join(_limits(drawn, partly), F.col("__source").eqNullSafe(F.col("__for")), "left")
+
     names = [name for name in documents.columns if name not in ("size", "source_size", "target", "copies")]
-    extra = F.coalesce(taken | (rank == F.col("fill")), F.coalesce(taken, F.lit(False))) & (F.col("part") > 0)
+    fits = F.forall("limits", lambda limit: (F.col("rank") < limit["start"]) | (F.col("size") <= limit["size"]))
+    extra = F.when(F.col("part") > 0, F.when(F.col("size") > 0, fits).otherwise(F.col("rank.value") < F.col("part")))
+    copies = F.col("whole") + F.coalesce(extra, F.lit(False)).cast("int")
     return ranked(sized.drop("source_size", "target", "copies").join(plan, same, "left")).select(
-        *names, "size", "source_size", "target", (F.col("whole") + extra.cast("int")).cast("int").alias("copies")
+        *names, "size", "source_size", "target", copies.cast("int").alias("copies")
     )

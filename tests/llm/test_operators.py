@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from martspark.llm import mixing
 from martspark.llm.contamination import find_contamination
 from martspark.llm.key_cascade import build_cascade
 from martspark.llm.line_dedup import remove_repeated_lines
@@ -76,6 +77,18 @@ def test_mixing(documents, checkpoints):
     assert mix_sources(documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("step", [4096, 16])
+def test_long_documents_do_not_end_a_sample(spark, checkpoints, monkeypatch, step):
+    monkeypatch.setattr(mixing, "STEP_DOCUMENTS", step, raising=False)
+    sizes = [*range(1000, 1010), *(20 + i % 40 for i in range(200))]
+    rows = [(i, "w " * size, source) for source in "ab" for i, size in enumerate(sizes)]
+    made_up = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(2).cache()
+    for seed in (0, 1):
+        taken = mix_sources(made_up, (1.0, 2.0), seed=seed).groupBy("source", "target")
+        for row in taken.agg(F.sum(F.col("size") * F.col("copies")).alias("words")).collect():
+            assert row.target - 60 < row.words <= row.target + 1e-6
+
+
 def test_contamination_equals_a_direct_search(spark, documents, checkpoints):
     held = prose(200, 2).split()
     items = [(1, " ".join(held[40:60]).upper()), (2, "one two"), (3, None), (None, prose(200, 1)), (4, prose(50, 99)), (5, "")]
