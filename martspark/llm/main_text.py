@@ -3,8 +3,9 @@
 Every paragraph earns points for its length and its commas and passes them on
 to the elements around it, less for each level.  An element loses the share of
 its points that matches the share of its text inside links.  The element with
-the most points is the article; its siblings stay too if they score well or
-read like running text.  Menus, headers, footers, sidebars, notices, adverts,
+the most points is the article, or the article or main element around it, which
+stays whole but for parts that are mostly links.  Its siblings stay too if they
+score well or read like running text.  Menus, headers, footers, sidebars, notices, adverts,
 forms, reader comments, scripts and styles are left out by what they are.
 """
 
@@ -39,6 +40,7 @@ _ASIDE = frozenset(
     "newsletter notice notices pager pagination popup promo promoted related reply replies search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 _ARTICLE = frozenset("article content main body post entry story text".split())
 #: A start tag of the key ends an open element of the values, as its end tag may be omitted.
 _CLOSES = {
@@ -157,16 +159,29 @@ def main_text(page: str | None) -> str:
     best = max(scored.values(), key=score)
     enough = max(10.0, score(best) * 0.2)
 
+    inside, whole = set(), best
+    while whole.parent and whole.tag not in ("article", "main"):
+        inside.add(id(whole))
+        whole = whole.parent
+    if whole.tag not in ("article", "main"):
+        inside, whole = set(), best
+
     def belongs(element: _Element) -> bool:
         child = element
-        while element is not best and element.parent is not best.parent and element.parent:
-            child = element = element.parent
-        if element is best:
-            return True
-        if best.parent is None or element.parent is not best.parent:
+        while element is not whole and element.parent is not whole.parent and element.parent:
+            if element is best:
+                return True
+            if id(element) not in inside:
+                child = element
+            element = element.parent
+        if element is whole:
+            if child is whole or not inside or child.tag in _HEADINGS:
+                return True
+            return child.link_chars <= child.chars / 2
+        if whole.parent is None or element.parent is not whole.parent:
             return False
-        links = child.link_chars / max(child.chars, 1)
-        return score(child) >= enough or (child.tag == "p" and child.chars > 80 and links < 0.25)
+        links = element.link_chars / max(element.chars, 1)
+        return score(element) >= enough or (element.tag == "p" and element.chars > 80 and links < 0.25)
 
     return "\n".join(text for element, text in blocks if belongs(element))
 

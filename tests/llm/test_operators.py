@@ -132,6 +132,16 @@ def test_main_text():
     assert main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_main_text_of_a_long_nested_article():
+    body = [f"{prose(25, i)}, {prose(10, i + 50)}, {prose(15, i + 90)}" for i in range(30)]
+    page = (
+        "<body><nav>menu</nav><article><h1><a href=/1>Title</a></h1><blockquote>Short quote</blockquote>"
+        f"<div>{''.join(f'<p>{text}</p>' for text in body)}</div><ul><li>one item</ul><section><p>Last words</p></section>"
+        "<div><a href=/2>Another page</a> <a href=/3>One more page</a></div></article><div>outside</div></body>"
+    )
+    assert main_text(page).split("\n") == ["Title", "Short quote", *body, "one item", "Last words"]
+
+
 def test_secrets(spark, documents):
     keys = ["".join(random.Random(i).choices("ABCDEFGHijklmnopqrstuvwxyz0123456789", k=40)) for i in range(40)]
     known = documents.select("doc_id", "text").union(
