@@ -155,7 +155,7 @@ def fit_toxicity(
     ``certainty`` standard errors from 0 enter the model, the ``units`` surest
     of them; every other word has log-odds 0.  The model's size is bounded by
     ``units``, so it can be sent to every executor.  Without any labelled
-    text, every document gets the score 0.5.
+    text nothing speaks for toxicity, and every document gets a score near 0.
     """
     counts = count_units(labelled)
     totals = {
@@ -187,7 +187,7 @@ def fit_toxicity(
         unit = np.array([u for u, _ in rows], np.int64).view(np.uint64)
         order = np.argsort(unit)
         hashes[stem], weights[stem] = unit[order], np.array([w for _, w in rows], float)[order]
-    model = ToxicityModel(hashes, weights, drift, 1.0, 0.0, np.zeros(2))
+    model = ToxicityModel(hashes, weights, drift, 1.0, 0.0, np.array([0.0, -30.0]))
 
     @F.arrow_udf("struct<words:long,best:double>")
     def best_passage(texts: pa.Array) -> pa.Array:

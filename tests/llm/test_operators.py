@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_toxic
 from martspark.llm import mixing
 from martspark.llm.contamination import find_contamination
 from martspark.llm.key_cascade import build_cascade
@@ -177,7 +178,13 @@ def test_toxicity(spark, documents):
     clean, toxic, empty = (r[0] for r in new.select(toxicity("text", model)["score"]).collect())
     assert clean < 0.5 < toxic and empty < 0.5
     none = fit_toxicity(labelled(spark, "x").limit(0))
-    assert {r[0] for r in documents.select(toxicity("text", none)["score"]).collect()} == {0.5}
+    assert all(0 <= r[0] < 0.01 for r in documents.select(toxicity("text", none)["score"]).collect())
+
+
+def test_nothing_is_toxic_without_labels(spark, documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert drop_toxic(spark, documents, str(tmp_path)).count() == documents.count()
 
 
 def test_quality(spark, documents):
