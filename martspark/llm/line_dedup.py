@@ -1,9 +1,8 @@
 """Removing repeated lines from a corpus, near copies included.
 
-A line is the set of its character shingles.  Its signature takes a sample of
-them, chosen by their hash, and keeps the smallest value under each of some
-permutations; two lines agree in an entry with the probability of their
-similarity, so groups of entries serve as buckets.  Lines that share a bucket
+A line is the set of its character shingles.  Its signature keeps the smallest
+value of all of them under each of some independent hash functions; two lines
+agree in an entry with the probability of their similarity, so groups of entries serve as buckets.  Lines that share a bucket
 are compared exactly, similar ones are linked, and of every group of linked
 lines the corpus keeps one.  All of it runs as Spark expressions.
 """
@@ -18,11 +17,6 @@ from martspark.llm.links import group_similar, written_once
 SHINGLE = 9
 BANDS = 9
 ROWS = 5
-#: Signatures take the first shingle of a line and, of the others, one in so many.
-SAMPLING = 4
-LOW_BITS = (1 << 32) - 1
-#: Odd factors permute the 32-bit numbers, each in its own way; products fit into 64 bits.
-FACTORS = [(2 * i + 1) * 0x9E3779B1 % (1 << 31) | 1 for i in range(BANDS * ROWS)]
 #: Characters of fixed width, so that a shingle is found without counting from the start.
 WIDE, WIDTH = "utf-32", 4
 BLANK = r"\A[\x20\x09-\x0D]*\z"
@@ -75,11 +69,11 @@ def _signatures(lines: DataFrame) -> DataFrame:
     wide = distinct.withColumn("wide", F.encode("line", WIDE))
     shingles = (
         wide.select("node", "first", "times", "wide", F.explode(_places(F.col("wide"))).alias("at"))
-        .withColumn("hash", _shingle("wide", F.col("at")).cast("long").bitwiseAND(F.lit(LOW_BITS)))
-        .filter((F.col("at") == 0) | (F.col("hash") % SAMPLING == 0))
+        .withColumn("hash", _shingle("wide", F.col("at")))
     )
-    minima = [F.min((F.col("hash") * factor).bitwiseAND(F.lit(LOW_BITS))) for factor in FACTORS]
-    entries = [f"entry_{number}" for number in range(len(FACTORS))]
+    # The number comes first and seeds the hash of the shingle.
+    minima = [F.min(F.xxhash64(F.lit(number), "hash")) for number in range(BANDS * ROWS)]
+    entries = [f"entry_{number}" for number in range(BANDS * ROWS)]
     signed = shingles.groupBy("node", "first", "times").agg(
         *(least.alias(entry) for least, entry in zip(minima, entries))
     )

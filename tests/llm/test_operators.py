@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_toxic
-from martspark.llm import mixing
+from martspark.llm import line_dedup, mixing
 from martspark.llm.contamination import find_contamination
 from martspark.llm.key_cascade import build_cascade
 from martspark.llm.line_dedup import remove_repeated_lines
@@ -69,6 +69,20 @@ def test_repeated_lines(documents, checkpoints):
     assert text[11] == f"{prose(12, 6)}\n\n{prose(60, 7)}" and text[12] == prose(15, 8)
 
 
+def test_similar_lines_share_a_bucket(spark):
+    """Made-up pairs of 58 shingles each that differ in six: a similarity of 0.81."""
+    rows = []
+    for pair in range(3000):
+        line = "".join(random.Random(pair).choices("abcdefghijklmnopqrstuvwxyz ", k=66))
+        rows += [(2 * pair, line), (2 * pair + 1, line[:60] + "#" + line[61:])]
+    made_up = spark.createDataFrame(rows, "doc_id long, text string")
+    buckets = line_dedup._signatures(line_dedup._lines(made_up)).select(
+        F.floor(F.col("first.doc_id") / 2).alias("pair"), F.explode("buckets").alias("bucket")
+    )
+    found = buckets.groupBy("pair", "bucket").count().filter("count > 1").select("pair").distinct().count()
+    assert found >= 0.965 * 3000
+
+
 def test_mixing(documents, checkpoints):
     mixed = mix_sources(documents, (1.0, 2.0)).collect()
     assert len(mixed) == documents.count() and all(0 <= row.copies <= 3 for row in mixed)
