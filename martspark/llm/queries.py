@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +13,16 @@ from martspark.llm.line_dedup import remove_repeated_lines
 from martspark.llm.main_text import extract_main_text
 from martspark.llm.mixing import mix_sources
 from martspark.llm.near_duplicates import near_duplicates
+from martspark.llm.packing import pack_documents
 from martspark.llm.quality import fit_quality, quality
 from martspark.llm.quality_rules import apply_quality_rules, fit_quality_rules
+from martspark.llm.ranked_search import rank_documents
 from martspark.llm.secrets import find_secrets, fit_secret_model, span_list
 from martspark.llm.tables import fold, labelled_texts, read
 from martspark.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
 from martspark.llm.url_filter import judge_urls
+from martspark.llm.vector_codes import encode_vectors, fit_codebooks
+from martspark.operators.lookup import broadcast_if_small
 from martspark.session import configured_checkpoint_dir
 
 #: Which hosts and paths may be crawled.
@@ -134,3 +141,37 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.passages"
     )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    return rank_documents(documents, read(spark, data_dir, "benchmark"), top=10)
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with a checksum of its tokens.
+
+    The tokenizers' folder defaults to the environment variable TOKENIZER_DIR.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(read(spark, data_dir, "documents"), tokenizer)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 16 bytes for every vector, and how far it is from it, also summed by label."""
+    configured_checkpoint_dir(spark)
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = fit_codebooks(vectors, parts=16, entries=64, rounds=2)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = encode_vectors(vectors, codebooks).drop("embedding").checkpoint()
+    # Beyond the checked size Spark splits the rows of a frequent label in a shuffle join.
+    by_label = broadcast_if_small(
+        coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), 1_000_000
+    )
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
