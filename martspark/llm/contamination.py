@@ -156,7 +156,8 @@ def _scanner(passages: Passages):
                 else:
                     own += [first, last]
             for row, which in zip(*np.unique(np.stack([text, item]), axis=1).tolist(), strict=True):
-                items[base + row].append(passages.ids[which])
+                if passages.ids[which] is not None:
+                    items[base + row].append(passages.ids[which])
         return pa.StructArray.from_arrays(
             [pa.array(n_words, pa.int64()), pa.array(spans, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))],
             ["n_words", "spans", "items"],
@@ -189,7 +190,7 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[Passages]:
     """The benchmark in blocks of about ``block_chars`` characters, each fetched by itself."""
     items = (
         benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
-        .filter("item_id is not null and text is not null")
+        .filter("text is not null")
     )
     chars = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
     count = max(1, -(-chars // block_chars))
@@ -212,8 +213,8 @@ def find_contamination(
     these ids joined by commas) and ``contaminated``: some words are hit, and
     at least one in twenty.  Words are runs of letters, digits and characters
     beyond ASCII, with A-Z lower-cased.  Null and empty texts have no words.
-    Items without an id, text or word are never found; repeated items count
-    once by id.  All other columns and all rows stay as they are; a column
+    Items without a text or word are never found; repeated items count once by
+    id, and words of items without an id are hit though they name no item.  All other columns and all rows stay as they are; a column
     named ``into`` is replaced.
 
     The benchmark is sent to the executors in blocks of ``block_chars``

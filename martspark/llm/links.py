@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -79,9 +79,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float, set_of: Calla
     )
 
 
-def _stars(members: DataFrame) -> DataFrame:
-    """Each bucket's items paired with its smallest one (columns a and b)."""
-    first = members.groupBy("bucket").agg(F.min("node").alias("b"))
+def _stars(members: DataFrame, rank: str = "node") -> DataFrame:
+    """Each bucket's items paired with the one of the lowest rank (columns a and b)."""
+    first = members.groupBy("bucket").agg(F.min(F.struct(rank, F.col("node").alias("b"))).alias("first"))
+    first = first.select("bucket", "first.b")
     return members.join(first, "bucket").filter("node <> b").select(F.col("node").alias("a"), "b").distinct()
 
 
@@ -142,8 +143,9 @@ def group_similar(
     set), or something shorter that ``set_of`` turns into the set.  Returns node
     and component for every node with a similar one.
 
-    Every item of a bucket is first compared with the bucket's smallest item,
-    which joins most groups of near copies with one comparison for each item.
+    Every item of a bucket is first compared with one of them: the one that
+    shares its buckets with the most others, as the common origin of many near
+    copies does.  That joins most groups with one comparison for each item.
     Where a small bucket still holds several groups, the items of different
     groups are compared one by one.  Those of larger buckets are compared by an
     exact set join: only sets that share one of their rarest elements are
@@ -151,11 +153,12 @@ def group_similar(
     no pairs are made within a group.
     """
     crowded = written_once(
-        members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1").select("bucket")
+        members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     )
-    shared = members.join(crowded, "bucket").checkpoint()
+    met = F.sum("size").over(Window.partitionBy("node"))  # an item has a few buckets
+    shared = members.join(crowded, "bucket").select("node", "bucket", (-met).alias("rank")).checkpoint()
     sets = sets_of(shared.select("node").distinct()).select("node", "set").checkpoint()
-    links = _similar(_stars(shared), sets, similarity, set_of).checkpoint()
+    links = _similar(_stars(shared, "rank"), sets, similarity, set_of).checkpoint()
     groups = connected_components(links)
 
     named = _with_groups(shared, groups)

@@ -28,9 +28,11 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their own end tag.
 _RAW = frozenset("script style textarea title noscript iframe template svg math".split())
+#: Of these, the ones that a slash in the start tag ends; other elements ignore it.
+_FOREIGN = frozenset(["svg", "math"])
 _INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark math q s samp "
+    "small span strike strong sub sup svg time tt u var wbr".split()
 )
 _LEFT_OUT = frozenset("nav header footer aside form button select dialog menu head".split()) | _RAW
 #: Words in a class, id or role that name something other than the article.
@@ -112,7 +114,7 @@ def _blocks(page: str) -> list[tuple[_Element, str]]:
             if element and element.parent:
                 current = element.parent
             continue
-        if tag in _VOID:
+        if tag in _VOID or (tag in _FOREIGN and (found[3] or found[6] or "").endswith("/")):
             continue
         if tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}[^>]*(?:>|\Z)", re.I).search(page, at)

@@ -15,8 +15,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martspark.operators.lookup import broadcast_if_small
+
 #: Documents of one source are counted in steps of about so many; single steps are put in order.
 STEP_DOCUMENTS = 4096
+#: The plan has a short row for each source; it is broadcast up to so many, so no source is one task's work.
+MOST_BROADCAST = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -87,7 +91,7 @@ def _limits(drawn: DataFrame, plan: DataFrame) -> DataFrame:
     states = []
     while not state.isEmpty():
         states.append(state)
-        fitting = drawn.join(state, F.col("__source").eqNullSafe(F.col("__for"))).filter(
+        fitting = drawn.join(broadcast_if_small(state, MOST_BROADCAST), F.col("__source").eqNullSafe(F.col("__for"))).filter(
             (F.col("rank.step") > F.col("done")) & (F.col("size") <= F.col("now.longest"))
         )
         by_step = fitting.groupBy("__for", "rank.step", "now.gap").agg(F.sum("size").alias("words"))
@@ -149,7 +153,10 @@ def mix_sources(
     are judged alike: where they do not fit together, the source is filled up
     with shorter documents.
     """
-    sized = documents.withColumn("size", word_count(F.col("text")))
+    # Inside a struct no column of the documents can clash with those needed here.
+    sized = documents.select(
+        F.struct(*documents.columns).alias("document"), "doc_id", "source", word_count(F.col("text")).alias("size")
+    )
 
     def ranked(rows: DataFrame) -> DataFrame:
         """Random odds divided by the document's own, brought to 0..1, and the step they fall into."""
@@ -174,14 +181,16 @@ def mix_sources(
         .checkpoint()
     )
     same = F.col("source").eqNullSafe(F.col("__source"))
-    partly = plan.filter("part > 0")
+    partly = broadcast_if_small(plan.filter("part > 0"), MOST_BROADCAST)
     drawn = ranked(slim.filter("size > 0").join(partly, same)).select("__source", "rank", "size")
     plan = plan.join(_limits(drawn, partly), F.col("__source").eqNullSafe(F.col("__for")), "left")
+    plan = broadcast_if_small(plan, MOST_BROADCAST)
 
     names = [name for name in documents.columns if name not in ("size", "source_size", "target", "copies")]
     fits = F.forall("limits", lambda limit: (F.col("rank") < limit["start"]) | (F.col("size") <= limit["size"]))
     extra = F.when(F.col("part") > 0, F.when(F.col("size") > 0, fits).otherwise(F.col("rank.value") < F.col("part")))
     copies = F.col("whole") + F.coalesce(extra, F.lit(False)).cast("int")
-    return ranked(sized.drop("source_size", "target", "copies").join(plan, same, "left")).select(
-        *names, "size", "source_size", "target", copies.cast("int").alias("copies")
+    taken = ranked(sized.join(plan, same, "left")).withColumn("copies", copies.cast("int"))
+    return taken.select(
+        *(F.col("document")[name].alias(name) for name in names), "size", "source_size", "target", "copies"
     )

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martspark.llm.links import group_similar
+from martspark.llm.links import group_similar, written_once
 from martspark.llm.tokens import Chunk, chunks, grams, mix
 
 SHINGLE = 5
@@ -115,37 +115,81 @@ def _shingle_function():
     return distinct
 
 
+def _signed(documents: DataFrame) -> DataFrame:
+    """Every row's doc_id, ``key`` (its id and text), ``node`` (its text) and buckets."""
+    text = F.coalesce("text", F.lit(""))
+    return documents.select(
+        "doc_id", _key().alias("key"), F.xxhash64(text).alias("node"), _bucket_function()(text).alias("buckets")
+    ).checkpoint()
+
+
+def _key() -> Column:
+    """A number for each document; rows that repeat an id and its text are one document."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+
+
+def _classes(documents: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """The class of every text that several documents share, or that has a similar one.
+
+    Columns node, ``component``, and ``first``: the doc_id and key of the class's
+    document with the smallest id.
+    """
+    # A null id comes last.
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")
+    # Equal texts have equal buckets.
+    nodes = (
+        signed.filter(F.size("buckets") > 0).groupBy("node", "buckets")
+        .agg(F.min(place).alias("first"), F.count("*").alias("copies")).checkpoint()
+    )
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        """The shingles of each text, made from one of its documents."""
+        keys = nodes.join(wanted, "node", "left_semi").select("first.key")
+        texts = documents.select(_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+        found = texts.join(keys, "key", "left_semi")
+        return found.select(F.xxhash64("text").alias("node"), _shingle_function()("text").alias("set")).dropDuplicates(["node"])
+
+    groups = group_similar(nodes.select("node", F.explode("buckets").alias("bucket")), sets_of, similarity)
+    classes = (
+        nodes.join(groups, "node", "left").filter("copies > 1 or component is not null")
+        .select("node", "first", F.coalesce("component", "node").alias("component"))
+    ).checkpoint()
+    firsts = classes.groupBy("component").agg(F.min("first").alias("first"))
+    return classes.drop("first").join(firsts, "component")
+
+
 def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The class of every document: columns doc_id and class_id, the smallest id in the class.
 
     Documents are linked if they share ``similarity`` of their distinct
     five-word shingles, and a class is everything that links connect.  Equal
     texts are one node, so copies are never compared.  Null, empty and
-    wordless texts are each a class of their own; rows with the same id are
-    one document; a row without an id has a null class unless an equal text
-    has an id.
+    wordless texts are each a class of their own.  Every row gets its class, so
+    an id whose rows have different texts can be in several.  Documents without
+    an id are compared like others; the class of such documents alone is null.
     """
-    text = F.coalesce("text", F.lit(""))
-    signed = documents.select(
-        "doc_id",
-        F.struct(F.xxhash64(text).alias("one"), F.xxhash64(F.lit("second"), text).alias("two")).alias("copy"),
-        _bucket_function()(text).alias("buckets"),
-    ).checkpoint()
-    worded = signed.filter(F.size("buckets") > 0)
-    # Equal texts have equal buckets.
-    nodes = worded.groupBy("copy", "buckets").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    nodes = nodes.filter("node is not null").checkpoint()
+    signed = _signed(documents)
+    classes = _classes(documents, signed, similarity).select("node", F.struct("first.doc_id").alias("class"))
+    return signed.join(classes, "node", "left").select(
+        "doc_id", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("class.doc_id")).alias("class_id")
+    )
 
-    def sets_of(nodes: DataFrame) -> DataFrame:
-        return (
-            documents.select(F.col("doc_id").alias("node"), text.alias("text")).join(nodes, "node", "left_semi")
-            .select("node", _shingle_function()("text").alias("set")).dropDuplicates(["node"])
-        )
 
-    buckets = nodes.select("node", F.explode("buckets").alias("bucket"))
-    groups = group_similar(buckets, sets_of, similarity)
-    classes = (
-        nodes.join(groups, "node", "left").filter("copies > 1 or component is not null")
-        .select("copy", F.coalesce("component", "node").alias("class_id"))
+def without_near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``documents`` with one row of each class of :func:`near_duplicates`, the one with the smallest id.
+
+    Of rows that repeat both id and text one stays, also where the text has no
+    words or the id is null.  Among different texts under one id, each class
+    still keeps one.
+    """
+    signed = _signed(documents)
+    classes = _classes(documents, signed, similarity).select("node", F.col("first.key").alias("stays"))
+    copies = written_once(
+        signed.join(classes, "node").filter("key <> stays").select(F.col("key").alias("__key")).distinct()
+    )
+    repeated = written_once(
+        signed.groupBy(F.col("key").alias("__key")).agg(F.count("*").alias("rows")).filter("rows > 1").select("__key")
     )
-    return signed.join(classes, "copy", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    kept = documents.withColumn("__key", _key()).join(copies, "__key", "left_anti")
+    once = kept.join(repeated, "__key", "left_anti")
+    return once.unionByName(kept.join(repeated, "__key", "left_semi").dropDuplicates(["__key"])).select(*documents.columns)

@@ -67,7 +67,7 @@ def fit_quality(
     that no text is judged by a dictionary that holds it.  Without labelled
     text every score is 0.5.
     """
-    rows = labelled.select("text", "label").withColumn("half", F.abs(F.hash("text")) % 2).collect()
+    rows = labelled.select("text", "label").withColumn("half", F.pmod(F.hash("text"), F.lit(2))).collect()
     texts = [(row.text.encode(), row.label, row.half) for row in rows]
     good, bad = (
         _dictionary([text for text, label, half in texts if label == kind and half == 0], dictionary_bytes)

@@ -99,7 +99,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     rules = fit_quality_rules(labelled_texts(documents, labels, "quality", 4, 2, RULE_ROWS))
     return apply_quality_rules(documents.select("doc_id", "text"), rules).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "rule", "kept"
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
     )
 
 
@@ -108,7 +108,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     configured_checkpoint_dir(spark)
     mixed = mix_sources(read(spark, data_dir, "documents").select("doc_id", "source", "text"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return mixed.select("doc_id", "source", "size", "source_size", "target", "copies", taken)
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_toxic
-from martspark.llm import line_dedup, mixing
+from corpus_pipeline import drop_near_duplicates, drop_toxic
+from martspark.llm import line_dedup, links, mixing
 from martspark.llm.contamination import find_contamination
 from martspark.llm.key_cascade import build_cascade
 from martspark.llm.line_dedup import remove_repeated_lines
@@ -61,6 +61,39 @@ def test_near_duplicates(documents, checkpoints):
     assert near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_one_of_equal_and_similar_rows_stays(spark, checkpoints):
+    base, other = prose(80, 1), prose(80, 2)
+    near = f"{base} more"
+    rows = [
+        (5, base, "a"), (3, near, "b"), (3, near, "b"), (3, other, "c"), (None, base, "d"), (None, prose(9, 3), "e"),
+        (None, prose(9, 3), "e"), (None, None, "f"), (None, None, "f"), (7, "", "g"), (8, None, "h"),
+    ]
+    made_up = spark.createDataFrame(rows, "doc_id long, text string, node string").repartition(3)
+    kept = drop_near_duplicates(spark, made_up, "")
+    assert kept.columns == made_up.columns
+    assert sorted(row.node for row in kept.collect()) == list("bcefgh")
+    assert drop_near_duplicates(spark, made_up.limit(0), "").count() == 0
+
+
+@pytest.mark.parametrize("shared", [60, 240])
+def test_comparisons_grow_with_the_lines_that_share_a_phrase(spark, checkpoints, monkeypatch, shared):
+    """Unlike lines around one phrase, and as many near copies of one line."""
+    compared = []
+
+    def counted(pairs, *rest, similar=links._similar):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(links, "_similar", counted)
+    lines = [f"{prose(20, 1)} {prose(6, 100 + number)}" for number in range(shared)]
+    words = prose(60, 2).split()
+    lines += [" ".join([*words[:at % 60], "new", *words[at % 60 + 1 :], str(at // 60)]) for at in range(shared)]
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = remove_repeated_lines(rows).filter("removed = 0").count()
+    assert kept == shared + 1
+    assert sum(compared) <= 8 * shared
+
+
 def test_repeated_lines(documents, checkpoints):
     rows = remove_repeated_lines(documents).collect()
     assert len(rows) == documents.count()
@@ -92,6 +125,13 @@ def test_mixing(documents, checkpoints):
     assert mix_sources(documents.limit(0)).count() == 0
 
 
+def test_mixing_keeps_columns_of_any_name(documents, checkpoints):
+    names = ["rank", "whole", "part", "rest", "steps", "limits", "document", "target"]
+    mixed = mix_sources(documents.select("*", *(F.lit(name).alias(name) for name in names)))
+    assert mixed.columns == [*documents.columns, *names[:-1], "size", "source_size", "target", "copies"]
+    assert mixed.select(*names[:-1]).distinct().collect() == [tuple(names[:-1])]
+
+
 @pytest.mark.parametrize("step", [4096, 16])
 def test_long_documents_do_not_end_a_sample(spark, checkpoints, monkeypatch, step):
     monkeypatch.setattr(mixing, "STEP_DOCUMENTS", step, raising=False)
@@ -114,7 +154,8 @@ def test_contamination_equals_a_direct_search(spark, documents, checkpoints):
         assert found.count() == documents.count()
         assert (rows[4].n_words, rows[4].n_hit, rows[4]["items"], rows[4].contaminated) == (200, 20, ["1"], True)
         assert (rows[8].n_hit, rows[8]["items"]) == (2, ["2"])
-        assert rows[1].n_hit == rows[5].n_words == rows[10].n_hit == 0
+        assert rows[5].n_words == rows[10].n_hit == 0
+        assert (rows[1].n_hit, rows[1]["items"], rows[1].contaminated) == (200, [], True)  # by an item without an id
 
 
 def test_cascade_is_exact(spark, checkpoints):
@@ -147,6 +188,11 @@ def test_main_text():
     assert main_text("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("picture", ["<svg viewBox='0 0 1 1'/>", "<math/>", "<svg><path d='M0'/>x</svg>"])
+def test_main_text_goes_on_behind_a_picture(picture):
+    assert main_text(f"<article><p>One {picture}two</p><p>Three</p></article>") == "One two\nThree"
+
+
 def test_main_text_of_a_long_nested_article():
     body = [f"{prose(25, i)}, {prose(10, i + 50)}, {prose(15, i + 90)}" for i in range(30)]
     page = (
