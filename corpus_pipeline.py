@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martspark.llm.contamination import find_contamination
 from martspark.llm.line_dedup import remove_repeated_lines
 from martspark.llm.mixing import mix_sources
-from martspark.llm.near_duplicates import near_duplicates
+from martspark.llm.near_duplicates import without_near_duplicates
 from martspark.llm.queries import toxicity_model
 from martspark.llm.tables import read
 from martspark.llm.toxicity import toxicity
@@ -38,10 +38,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near copies."""
+    """One document of each class of near copies, and one of rows that repeat id and text.
+
+    Wordless texts, null ones included, have no near copies.
+    """
     configured_checkpoint_dir(spark)
-    copies = near_duplicates(docs).filter("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
