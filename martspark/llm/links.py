@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 SMALL_BUCKET = 8
 #: A table of a few numbers a row is broadcast up to so many rows, some tens of MB.
 BROADCAST_ROWS = 1_000_000
+#: Words of 64 bits in the bit map of a set.
+WORDS = 16
 
 
 def written_once(narrow: DataFrame) -> DataFrame:
@@ -116,17 +119,27 @@ def _rare_elements(sets: DataFrame, similarity: float) -> DataFrame:
     rarest elements of each, as many as may be missing from the other and one
     more.  Elements that no other set has come first and need no bucket.  ``at``
     is the element's place among its set's elements, from the rarest on.
+    ``alone`` counts elements that no other set has, and ``bits_0`` and so on
+    map the others: each element flips a bit.
     """
     each = sets.select("node", F.size("set").alias("size"), F.explode("set").alias("element"))
     shared = each.groupBy("element").agg(F.count("*").alias("held")).filter("held > 1")
     needed = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1
+    bit = F.expr("shiftleft(1L, cast(pmod(shiftright(element, 4), 64) as int))")
+    bits = [
+        F.coalesce(F.bit_xor(F.when(F.pmod("element", F.lit(WORDS)) == word, bit)), F.lit(0)).alias(f"bits_{word}")
+        for word in range(WORDS)
+    ]
+    names = [f"bits_{word}" for word in range(WORDS)]
     return (
         each.join(shared, "element").groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("held", "element"))).alias("rarest"))
+        .agg(F.sort_array(F.collect_list(F.struct("held", "element"))).alias("rarest"), *bits)
         .withColumn("alone", F.col("size") - F.size("rarest"))
         .withColumn("count", F.greatest(F.lit(0), needed - F.col("alone")).cast("int"))
-        .select("node", "size", "alone", F.posexplode(F.slice("rarest", F.lit(1), F.col("count"))).alias("at", "rare"))
-        .select("node", "size", (F.col("alone") + F.col("at") + 1).alias("at"), F.col("rare.element").alias("bucket"))
+        .select(
+            "node", "size", "alone", *names, F.posexplode(F.slice("rarest", F.lit(1), F.col("count"))).alias("at", "rare")
+        )
+        .select("node", "size", "alone", *names, (F.col("alone") + F.col("at") + 1).alias("at"), F.col("rare.element").alias("bucket"))
     )
 
 
@@ -176,14 +189,20 @@ def group_similar(
     split = named.join(_largest_groups(named), "bucket").checkpoint()
     outside = split.filter("component <> largest").select(
         "bucket", F.col("node").alias("a"), F.col("component").alias("of"), F.col("size").alias("own"),
-        F.col("at").alias("own_at"),
+        F.col("at").alias("own_at"), F.col("alone").alias("own_alone"),
+        *(F.col(f"bits_{word}").alias(f"own_bits_{word}") for word in range(WORDS)),
     )
     # So many elements must agree; the rarest of them then comes early in both sets.
     agree = F.ceil((F.col("size") + F.col("own")) * (similarity / (1 + similarity)) - 1e-9)
+    # Every bit that differs stands for at least one element that only one of the sets has.
+    differ = F.col("alone") + F.col("own_alone") + reduce(
+        Column.__add__, (F.bit_count(F.col(f"bits_{word}").bitwiseXOR(F.col(f"own_bits_{word}"))) for word in range(WORDS))
+    )
     # Both may be outside the largest group; such a pair is taken once.
     rest = (
         outside.join(split, "bucket")
         .filter("component <> of and (component = largest or node < a)")
+        .filter(differ <= F.col("size") + F.col("own") - 2 * agree)
         .filter((F.col("at") <= F.col("size") - agree + 1) & (F.col("own_at") <= F.col("own") - agree + 1))
         .select("a", F.col("node").alias("b")).distinct()
     )
