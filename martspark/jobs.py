@@ -15,6 +15,7 @@ from martspark.plans import (
     analytics,
     approx,
     bi,
+    buyers,
     checks,
     core,
     models,
@@ -200,7 +201,7 @@ def check_order_item_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def core_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.core_test_suite(_core_tables(spark, data_dir))
+    return checks.core_test_suite(checks.tested_columns(_core_tables(spark, data_dir)))
 
 
 # Raw profiling -----------------------------------------------------------------
@@ -328,7 +329,7 @@ def recon_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_tables(spark, data_dir)
     staged = staging.build_staging(raw)
-    fct = core.build_fct_orders(staged)
+    fct = materialize(core.build_fct_orders(staged))  # five of the checks read it
     customers = staged["stg_customers"]
     return reconcile.reconcile_layers(
         spark,
@@ -401,6 +402,20 @@ def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def buyer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.buyer_retention_cohorts(core.build_fct_orders(_staged(spark, data_dir)))
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.complaint_words(stg_order_reviews(spark, data_dir))
+
+
+def shipping_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.shipping_routes(
+        fct_order_items(spark, data_dir), _order_view(spark, data_dir), stg_sellers(spark, data_dir)
+    )
+
+
 def seller_handover_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = _staged(spark, data_dir)
     return analytics.seller_handover_delays(

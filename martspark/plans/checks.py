@@ -18,6 +18,7 @@ from martspark.operators.constraints import (
     orphan_keys,
     unique_violations,
 )
+from martspark.operators.lookup import materialize
 
 # Declared tests, in the order they are reported.
 UNIQUE_KEYS = (
@@ -121,6 +122,20 @@ def _test_row(kind: str, table: str, columns: str, failures: DataFrame) -> DataF
     )
 
 
+def tested_columns(core: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The core tables with the columns that the tests read, each computed once.
+
+    Nineteen tests read five tables; without this each would build its tables anew.
+    """
+    used = {*UNIQUE_KEYS, *NOT_NULL_COLUMNS, *((GRAIN[0], column) for column in GRAIN[1])}
+    for child, column, parent, parent_column in RELATIONSHIPS:
+        used |= {(child, column), (parent, parent_column)}
+    return {
+        name: materialize(table.select(*sorted(column for of, column in used if of == name)))
+        for name, table in core.items()
+    }
+
+
 def core_test_suite(core: Mapping[str, DataFrame]) -> DataFrame:
     """All nineteen tests as one table: test, table, columns, failures and pass.
 

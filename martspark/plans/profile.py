@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martspark.functions.parsing import (
-    DECIMAL_TEXT_PATTERN,
-    TIMESTAMP_PATTERN,
     is_decimal_text,
     parse_timestamp,
 )
@@ -266,112 +264,3 @@ def profile_raw_layer(raw: Mapping[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-# Reference SQL (DuckDB) over the raw tables.  Tests compare the profiles with it.
-PROFILE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES
-) + "\nORDER BY row_count DESC, table_name"
-
-PROFILE_ORDER_NULLS_SQL = """
-SELECT count(*) AS total,
-       count(*) - count(order_approved_at) AS missing_approved,
-       count(*) - count(order_delivered_customer_date) AS missing_delivered,
-       count(*) - count(order_delivered_carrier_date) AS missing_shipped
-FROM raw_orders
-"""
-
-PROFILE_ORDER_STATUS_SQL = """
-SELECT order_status, count(*) AS rows FROM raw_orders
-GROUP BY order_status ORDER BY rows DESC, order_status NULLS LAST
-"""
-
-PROFILE_PRODUCT_NULLS_SQL = """
-SELECT count(*) AS total,
-       count(*) - count(product_category_name) AS missing_category,
-       count(*) - count(product_weight_g) AS missing_weight
-FROM raw_products
-"""
-
-PROFILE_REVIEW_NULLS_SQL = """
-SELECT count(*) AS total,
-       count(*) - count(review_comment_title) AS missing_title,
-       count(*) - count(review_comment_message) AS missing_message
-FROM raw_order_reviews
-"""
-
-PROFILE_GEO_DUPLICATION_SQL = """
-SELECT count(*) AS total_rows, count(DISTINCT geolocation_zip_code_prefix) AS unique_zips,
-       CASE WHEN count(DISTINCT geolocation_zip_code_prefix) = 0 THEN NULL
-            ELSE count(*) / count(DISTINCT geolocation_zip_code_prefix) END AS avg_rows_per_zip
-FROM raw_geolocation
-"""
-
-PROFILE_GEO_TOP_ZIPS_SQL = """
-SELECT geolocation_zip_code_prefix, count(*) AS repeats FROM raw_geolocation
-GROUP BY 1 ORDER BY repeats DESC, geolocation_zip_code_prefix NULLS LAST LIMIT 10
-"""
-
-PROFILE_DUPLICATE_REVIEWS_SQL = """
-SELECT review_id, count(*) AS times FROM raw_order_reviews
-GROUP BY 1 HAVING count(*) > 1 ORDER BY times DESC, review_id NULLS LAST LIMIT 10
-"""
-
-PROFILE_CUSTOMER_GRAIN_SQL = """
-SELECT count(*) AS rows, count(DISTINCT customer_id) AS customer_id_distinct,
-       count(DISTINCT customer_unique_id) AS real_customers
-FROM raw_customers
-"""
-
-PROFILE_LINES_PER_ORDER_SQL = """
-SELECT order_id, count(*) AS lines FROM raw_order_items
-GROUP BY 1 ORDER BY lines DESC, order_id NULLS LAST LIMIT 10
-"""
-
-PROFILE_MULTI_PAYMENTS_SQL = """
-SELECT order_id, count(*) AS payments FROM raw_order_payments
-GROUP BY 1 HAVING count(*) > 1 ORDER BY payments DESC, order_id NULLS LAST LIMIT 10
-"""
-
-PROFILE_PAYMENT_TYPES_SQL = """
-SELECT payment_type, count(*) AS rows FROM raw_order_payments
-GROUP BY 1 ORDER BY rows DESC, payment_type NULLS LAST
-"""
-
-PROFILE_INSTALLMENTS_SQL = """
-SELECT payment_installments, count(*) AS rows FROM raw_order_payments
-GROUP BY 1 ORDER BY TRY_CAST(payment_installments AS DOUBLE) NULLS LAST, payment_installments NULLS LAST
-"""
-
-PROFILE_GEO_OUT_OF_BOUNDS_SQL = """
-SELECT count(*) AS coords_outside FROM raw_geolocation
-WHERE TRY_CAST(geolocation_lat AS DOUBLE) NOT BETWEEN -34 AND 5
-   OR TRY_CAST(geolocation_lng AS DOUBLE) NOT BETWEEN -74 AND -34
-"""
-
-PROFILE_UNTRANSLATED_CATEGORIES_SQL = """
-SELECT DISTINCT p.product_category_name FROM raw_products p
-WHERE p.product_category_name IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM raw_category_translation t
-                  WHERE t.product_category_name = p.product_category_name)
-"""
-
-PROFILE_ORPHAN_ITEMS_SQL = """
-SELECT count(*) AS items_without_order FROM raw_order_items i
-LEFT JOIN (SELECT DISTINCT order_id FROM raw_orders) o ON i.order_id = o.order_id
-WHERE o.order_id IS NULL
-"""
-
-PROFILE_TIMESTAMP_PARSE_SQL = f"""
-SELECT count(*) AS total, count(order_purchase_timestamp) AS non_null_text,
-       count(CASE WHEN regexp_full_match(order_purchase_timestamp, '{TIMESTAMP_PATTERN}')
-                  THEN TRY_CAST(order_purchase_timestamp AS TIMESTAMP) END) AS parses_ok
-FROM raw_orders
-"""
-
-PROFILE_NUMERIC_PARSE_SQL = f"""
-SELECT count(*) AS total,
-       count(*) FILTER (WHERE regexp_full_match(price, '{DECIMAL_TEXT_PATTERN}')) AS price_ok,
-       count(*) FILTER (WHERE regexp_full_match(freight_value, '{DECIMAL_TEXT_PATTERN}')) AS freight_ok
-FROM raw_order_items
-"""

@@ -16,11 +16,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martspark.session import configured_checkpoint_dir
-
 #: Names the folder, on shared storage, that stored tables are written to.
 FOLDER_SETTING = "spark.martspark.tables.dir"
 
+#: Folders that this process wrote: the current one of each table, and those replaced since.
+_current: dict[tuple[str, str], str] = {}
+_replaced: list[str] = []
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -36,12 +38,8 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 
 def tables_folder(spark: SparkSession) -> str:
-    """The folder of stored tables: as set, else in the checkpoint folder, else the warehouse."""
-    folder = (
-        spark.conf.get(FOLDER_SETTING, None)
-        or configured_checkpoint_dir(spark)
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    """The folder of stored tables: as set, else the warehouse folder."""
+    folder = spark.conf.get(FOLDER_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
 
@@ -52,7 +50,8 @@ def replace_tables(
 
     All new versions are written before the first name moves.  Between dropping
     the old table and renaming the new one a name is missing for a moment.
-    Files of earlier versions stay until the folder is cleaned up.
+    Files of earlier versions stay for those who still read them;
+    :func:`remove_replaced_versions` removes them.
     """
     ensure_database(spark, database)
     run = uuid.uuid4().hex
@@ -74,6 +73,23 @@ def replace_tables(
     for name, new in zip(tables, written, strict=True):
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         spark.sql(f"ALTER TABLE {new} RENAME TO `{database}`.`{name}`")
+        if (database, name) in _current:
+            _replaced.append(_current[database, name])
+        _current[database, name] = f"{folder}/{name}/{run}"
+
+
+def remove_replaced_versions(spark: SparkSession) -> int:
+    """Remove the files of table versions that this process both wrote and replaced; how many.
+
+    Call it when nothing reads them any more.  Versions that earlier processes
+    wrote are left alone.
+    """
+    removed = 0
+    while _replaced:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_replaced.pop())
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        removed += bool(files.delete(path, True))
+    return removed
 
 
 def publish_view(spark: SparkSession, database: str, name: str, sql: str) -> None:

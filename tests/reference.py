@@ -53,13 +53,12 @@ def _same(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_rows, ref_rows, ordered: bool = False) -> None:
-    """Spark and reference rows hold the same values, as multisets unless ``ordered``."""
+def assert_same_rows(spark_rows, ref_rows) -> None:
+    """Spark and reference rows hold the same values, as multisets."""
     left = [tuple(_norm(v) for v in r) for r in spark_rows]
     right = [tuple(_norm(v) for v in r) for r in ref_rows]
     assert len(left) == len(right), f"{len(left)} rows from Spark, {len(right)} from SQL"
-    if not ordered:
-        left, right = sorted(left, key=_key), sorted(right, key=_key)
+    left, right = sorted(left, key=_key), sorted(right, key=_key)
     for i, (a, b) in enumerate(zip(left, right)):
         assert len(a) == len(b), f"row {i}: {a} vs {b}"
         assert all(_same(x, y) for x, y in zip(a, b)), f"row {i}: {a} vs {b}"

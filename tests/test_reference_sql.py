@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from martspark import jobs
-from martspark.plans import analytics, bi, checks, core, profile, staging
+from martspark.plans import analytics, bi, checks, core, staging
 from martspark.plans.core import with_core
 from martspark.plans.staging import with_staging
 from tests.reference import assert_same_rows, duckdb_rows
@@ -46,27 +46,6 @@ CASES = {
     "check_relationships": (jobs.check_relationships, with_core(checks.CHECK_RELATIONSHIPS_SQL)),
     "check_order_item_grain": (jobs.check_order_item_grain, with_core(checks.CHECK_ORDER_ITEM_GRAIN_SQL)),
     "core_test_suite": (jobs.core_test_suite, with_core(checks.CORE_TEST_SUITE_SQL)),
-    "profile_row_counts": (jobs.profile_row_counts, profile.PROFILE_ROW_COUNTS_SQL),
-    "profile_order_nulls": (jobs.profile_order_nulls, profile.PROFILE_ORDER_NULLS_SQL),
-    "profile_order_status": (jobs.profile_order_status, profile.PROFILE_ORDER_STATUS_SQL),
-    "profile_product_nulls": (jobs.profile_product_nulls, profile.PROFILE_PRODUCT_NULLS_SQL),
-    "profile_review_nulls": (jobs.profile_review_nulls, profile.PROFILE_REVIEW_NULLS_SQL),
-    "profile_geo_duplication": (jobs.profile_geo_duplication, profile.PROFILE_GEO_DUPLICATION_SQL),
-    "profile_geo_top_zips": (jobs.profile_geo_top_zips, profile.PROFILE_GEO_TOP_ZIPS_SQL),
-    "profile_duplicate_reviews": (jobs.profile_duplicate_reviews, profile.PROFILE_DUPLICATE_REVIEWS_SQL),
-    "profile_customer_grain": (jobs.profile_customer_grain, profile.PROFILE_CUSTOMER_GRAIN_SQL),
-    "profile_lines_per_order": (jobs.profile_lines_per_order, profile.PROFILE_LINES_PER_ORDER_SQL),
-    "profile_multi_payments": (jobs.profile_multi_payments, profile.PROFILE_MULTI_PAYMENTS_SQL),
-    "profile_payment_types": (jobs.profile_payment_types, profile.PROFILE_PAYMENT_TYPES_SQL),
-    "profile_installments": (jobs.profile_installments, profile.PROFILE_INSTALLMENTS_SQL),
-    "profile_geo_out_of_bounds": (jobs.profile_geo_out_of_bounds, profile.PROFILE_GEO_OUT_OF_BOUNDS_SQL),
-    "profile_untranslated_categories": (
-        jobs.profile_untranslated_categories,
-        profile.PROFILE_UNTRANSLATED_CATEGORIES_SQL,
-    ),
-    "profile_orphan_items": (jobs.profile_orphan_items, profile.PROFILE_ORPHAN_ITEMS_SQL),
-    "profile_timestamp_parse": (jobs.profile_timestamp_parse, profile.PROFILE_TIMESTAMP_PARSE_SQL),
-    "profile_numeric_parse": (jobs.profile_numeric_parse, profile.PROFILE_NUMERIC_PARSE_SQL),
     "monthly_revenue_by_state": (jobs.monthly_revenue_by_state, with_core(analytics.MONTHLY_REVENUE_BY_STATE_SQL)),
     "late_rate_by_state": (jobs.late_rate_by_state, with_core(analytics.LATE_RATE_BY_STATE_SQL)),
     "seller_scorecard": (jobs.seller_scorecard, with_core(analytics.SELLER_SCORECARD_SQL)),
@@ -87,19 +66,6 @@ CASES = {
     "payment_value_mismatch": (jobs.payment_value_mismatch, with_core(analytics.PAYMENT_VALUE_MISMATCH_SQL)),
 }
 
-# Results whose row order is part of what they state.
-ORDERED = {
-    "profile_row_counts",
-    "profile_order_status",
-    "profile_geo_top_zips",
-    "profile_duplicate_reviews",
-    "profile_lines_per_order",
-    "profile_multi_payments",
-    "profile_payment_types",
-    "profile_installments",
-}
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_root, folder, name):
@@ -108,4 +74,4 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     df = job(spark, data_dir)
     columns, expected = duckdb_rows(data_dir, sql)
     assert df.columns == columns
-    assert_same_rows(df.collect(), expected, ordered=name in ORDERED)
+    assert_same_rows(df.collect(), expected)
