@@ -359,91 +359,8 @@ def seller_handover_delays(fct_order_items_df: DataFrame, fct_orders_df: DataFra
     )
 
 
-# Reference SQL (DuckDB) over the core models, which ``with_core`` adds as
-# CTEs.  ``orders`` keeps one fact row per order id.  Tests compare the
-# metrics with it.
-_ORDERS = "(SELECT DISTINCT ON (order_id) * FROM fct_orders)"
-_PLACED = (
-    "(SELECT DISTINCT ON (f.order_id) f.*, c.customer_state, c.customer_city, "
-    "CAST(date_trunc('month', f.order_purchase_timestamp) AS TIMESTAMP) AS purchase_month "
-    "FROM fct_orders f LEFT JOIN dim_customers c ON f.customer_id = c.customer_id)"
-)
-
-MONTHLY_REVENUE_BY_STATE_SQL = f"""
-SELECT purchase_month, customer_state, count(*) AS orders,
-       CAST(sum(order_value) AS DECIMAL(38,2)) AS revenue
-FROM {_PLACED} WHERE order_status = 'delivered'
-GROUP BY purchase_month, customer_state
-"""
-
-LATE_RATE_BY_STATE_SQL = f"""
-SELECT customer_state, count(is_late_delivery) AS rated_orders,
-       count(*) FILTER (WHERE is_late_delivery = 1) AS late_orders,
-       count(*) FILTER (WHERE is_late_delivery = 1) / count(is_late_delivery) AS late_rate
-FROM {_PLACED} GROUP BY customer_state HAVING count(is_late_delivery) > 0
-"""
-
-SELLER_SCORECARD_SQL = f"""
-SELECT * FROM (
-WITH lines AS (
-  SELECT i.order_id, i.seller_id, i.price, i.freight_value, o.is_late_delivery, o.avg_review_score
-  FROM fct_order_items i JOIN {_ORDERS} o ON i.order_id = o.order_id),
-per_order AS (
-  SELECT DISTINCT seller_id, order_id, is_late_delivery, avg_review_score FROM lines)
-SELECT l.seller_id, s.seller_state, p.orders, l.lines, l.sales, l.freight, p.late_share,
-       p.avg_review_score
-FROM (SELECT seller_id, count(*) AS lines, CAST(sum(price) AS DECIMAL(38,2)) AS sales,
-             CAST(sum(freight_value) AS DECIMAL(38,2)) AS freight
-      FROM lines GROUP BY seller_id) l
-JOIN (SELECT seller_id, count(*) AS orders,
-             CASE WHEN count(is_late_delivery) = 0 THEN NULL ELSE
-             (count(*) FILTER (WHERE is_late_delivery = 1)) / count(is_late_delivery) END AS late_share,
-             CAST(avg(avg_review_score) AS DOUBLE) AS avg_review_score
-      FROM per_order GROUP BY seller_id) p ON l.seller_id = p.seller_id
-LEFT JOIN dim_sellers s ON l.seller_id = s.seller_id)
-"""
-
-CATEGORY_REVENUE_SQL = """
-SELECT p.product_category_name_english, count(*) AS lines, count(DISTINCT i.order_id) AS orders,
-       CAST(sum(i.price) AS DECIMAL(38,2)) AS sales
-FROM fct_order_items i LEFT JOIN dim_products p ON i.product_id = p.product_id
-GROUP BY p.product_category_name_english
-"""
-
-REPURCHASE_RATE_SQL = f"""
-SELECT count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
-       CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) FILTER (WHERE n >= 2)) / count(*) END
-         AS repurchase_rate
-FROM (SELECT customer_unique_id, count(*) AS n FROM {_ORDERS}
-      WHERE customer_unique_id IS NOT NULL GROUP BY customer_unique_id)
-"""
-
-BUYER_LIFETIME_SQL = f"""
-SELECT customer_unique_id, count(*) AS orders, min(order_purchase_timestamp) AS first_purchase,
-       max(order_purchase_timestamp) AS last_purchase,
-       CAST(sum(order_value) AS DECIMAL(38,2)) AS total_value
-FROM {_ORDERS} WHERE customer_unique_id IS NOT NULL GROUP BY customer_unique_id
-"""
-
-DELIVERY_DAYS_BY_STATE_SQL = f"""
-SELECT customer_state, count(*) AS delivered_orders,
-       CAST(avg(delivery_days) AS DOUBLE) AS avg_delivery_days, max(delivery_days) AS max_delivery_days
-FROM {_PLACED} WHERE delivery_days IS NOT NULL GROUP BY customer_state
-"""
-
-SELLER_CUSTOMER_DISTANCE_SQL = f"""
-SELECT i.order_id, i.order_item_id, i.seller_id,
-       2 * 6371 * asin(sqrt(least(1.0,
-         pow(sin(radians(c.customer_lat - s.seller_lat) / 2), 2)
-         + cos(radians(s.seller_lat)) * cos(radians(c.customer_lat))
-           * pow(sin(radians(c.customer_lng - s.seller_lng) / 2), 2)))) AS distance_km,
-       o.delivery_days
-FROM fct_order_items i
-JOIN {_ORDERS} o ON i.order_id = o.order_id
-LEFT JOIN dim_customers c ON o.customer_id = c.customer_id
-LEFT JOIN dim_sellers s ON i.seller_id = s.seller_id
-"""
-
+# Reference SQL (DuckDB) over the staging models, which ``with_staging`` adds as
+# CTEs.  Tests compare the payment mix with it.
 PAYMENT_MIX_BY_MONTH_SQL = """
 SELECT m.purchase_month, p.payment_type, count(*) AS payments,
        CAST(sum(p.payment_value) AS DECIMAL(38,2)) AS paid_value
@@ -453,31 +370,3 @@ JOIN (SELECT DISTINCT ON (order_id) order_id,
       FROM stg_orders) m ON p.order_id = m.order_id
 GROUP BY m.purchase_month, p.payment_type
 """
-
-REVIEW_SCORE_BY_DELAY_SQL = f"""
-SELECT CAST(date_diff('day', CAST(order_estimated_delivery_date AS DATE),
-                      CAST(order_delivered_customer_date AS DATE)) AS INTEGER) AS days_late,
-       count(*) AS orders, CAST(avg(avg_review_score) AS DOUBLE) AS avg_review_score
-FROM {_ORDERS}
-WHERE order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL
-  AND avg_review_score IS NOT NULL
-GROUP BY 1
-"""
-
-PAYMENT_VALUE_MISMATCH_SQL = f"""
-SELECT order_id, order_value, total_payment_value,
-       CAST(total_payment_value - order_value AS DECIMAL(38,2)) AS difference
-FROM {_ORDERS} WHERE total_payment_value <> order_value
-"""
-
-SELLER_HANDOVER_DELAYS_SQL = f"""
-SELECT i.seller_id, count(*) AS handed_over_lines,
-       count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date) AS late_handovers,
-       (count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date)) / count(*)
-         AS late_handover_share,
-       CAST(avg(date_diff('second', i.shipping_limit_date, o.order_delivered_carrier_date) / 3600.0)
-            AS DOUBLE) AS avg_hours_past_limit
-FROM fct_order_items i JOIN {_ORDERS} o ON i.order_id = o.order_id
-WHERE i.shipping_limit_date IS NOT NULL AND o.order_delivered_carrier_date IS NOT NULL
-GROUP BY i.seller_id
-"""

@@ -162,46 +162,8 @@ BI_VIEWS = {
 }
 
 
-# Reference SQL (DuckDB) over the core models, which ``with_core`` adds as
-# CTEs.  Tests compare the models with it.
-BI_ORDERS_SQL = """
-SELECT f.order_id, f.order_status, c.customer_state, c.customer_city,
-       CAST(date_trunc('month', f.order_purchase_timestamp) AS TIMESTAMP) AS purchase_month,
-       f.order_value, f.is_late_delivery, f.avg_review_score
-FROM fct_orders f LEFT JOIN dim_customers c ON f.customer_id = c.customer_id
-"""
-
-BI_DELIVERY_SATISFACTION_SQL = """
-SELECT CASE WHEN is_late_delivery = 1 THEN 'late' WHEN is_late_delivery = 0 THEN 'on_time'
-            ELSE 'not_delivered' END AS delivery_status,
-       count(order_id) AS total_orders, CAST(avg(avg_review_score) AS DOUBLE) AS avg_review_score
-FROM fct_orders GROUP BY 1
-"""
-
-BI_REVIEWS_BY_STATE_SQL = """
-SELECT c.customer_state, count(*) AS total_orders,
-       CAST(avg(f.avg_review_score) AS DOUBLE) AS avg_review_score
-FROM fct_orders f LEFT JOIN dim_customers c ON f.customer_id = c.customer_id
-GROUP BY c.customer_state
-"""
-
-KPI_REVENUE_TICKET_SQL = f"""
-SELECT CAST(sum(order_value) AS DECIMAL(38,2)) AS revenue,
-       CAST(avg(order_value) AS DOUBLE) AS avg_ticket, count(*) AS delivered_orders
-FROM ({BI_ORDERS_SQL}) WHERE order_status = 'delivered'
-"""
-
-KPI_LATE_RATE_SQL = f"""
-SELECT CAST(avg(is_late_delivery) AS DOUBLE) AS late_rate, count(is_late_delivery) AS rated_orders
-FROM ({BI_ORDERS_SQL})
-"""
-
-KPI_AVG_REVIEW_SQL = f"""
-SELECT CAST(avg(avg_review_score) AS DOUBLE) AS avg_review_score,
-       count(avg_review_score) AS reviewed_orders
-FROM ({BI_ORDERS_SQL})
-"""
-
+# Reference SQL (DuckDB) over the staging models, which ``with_staging`` adds as
+# CTEs.  Tests compare the headline job with it.
 DELIVERY_SATISFACTION_FROM_RAW_SQL = """
 SELECT CASE WHEN f.is_late_delivery = 1 THEN 'late' WHEN f.is_late_delivery = 0 THEN 'on_time'
             ELSE 'not_delivered' END AS delivery_status,

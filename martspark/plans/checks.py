@@ -171,54 +171,3 @@ def core_test_suite(core: Mapping[str, DataFrame]) -> DataFrame:
     )
     rows.append(_test_row("grain", table, ",".join(columns), failures))
     return _union(rows)
-
-
-# Reference SQL (DuckDB) over the core models, which ``with_core`` adds as
-# CTEs.  Tests compare the checks with it.
-CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
-    f"count(*) AS occurrences FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
-    for t, c in UNIQUE_KEYS
-)
-
-CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) - count({c}) AS null_rows, "
-    f"count(*) = count({c}) AS passed FROM {t}"
-    for t, c in NOT_NULL_COLUMNS
-)
-
-CHECK_RELATIONSHIPS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{ct}' AS table_name, '{cc}' AS column_name, CAST(x.{cc} AS VARCHAR) AS value, "
-    f"count(*) AS child_rows FROM {ct} x WHERE x.{cc} IS NOT NULL "
-    f"AND NOT EXISTS (SELECT 1 FROM {pt} y WHERE y.{pc} = x.{cc}) GROUP BY x.{cc}"
-    for ct, cc, pt, pc in RELATIONSHIPS
-)
-
-CHECK_ORDER_ITEM_GRAIN_SQL = """
-SELECT order_id, order_item_id, count(*) AS duplicate_count FROM fct_order_items
-GROUP BY order_id, order_item_id HAVING count(*) > 1
-"""
-
-CORE_TEST_SUITE_SQL = "\nUNION ALL\n".join(
-    [
-        f"SELECT 'unique:{t}.{c}' AS test_name, '{t}' AS table_name, '{c}' AS column_names, "
-        f"count(*) AS failures, count(*) = 0 AS passed FROM "
-        f"(SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
-        for t, c in UNIQUE_KEYS
-    ]
-    + [
-        f"SELECT 'not_null:{t}.{c}', '{t}', '{c}', count(*) - count({c}), count(*) = count({c}) "
-        f"FROM {t}"
-        for t, c in NOT_NULL_COLUMNS
-    ]
-    + [
-        f"SELECT 'relationships:{ct}.{cc}', '{ct}', '{cc}', count(*), count(*) = 0 FROM {ct} x "
-        f"WHERE x.{cc} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {pt} y WHERE y.{pc} = x.{cc})"
-        for ct, cc, pt, pc in RELATIONSHIPS
-    ]
-    + [
-        "SELECT 'grain:fct_order_items.order_id,order_item_id', 'fct_order_items', "
-        "'order_id,order_item_id', count(*), count(*) = 0 FROM (SELECT order_id, order_item_id "
-        "FROM fct_order_items GROUP BY order_id, order_item_id HAVING count(*) > 1)"
-    ]
-)

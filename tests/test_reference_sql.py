@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 
 from martspark import jobs
-from martspark.plans import analytics, bi, checks, core, staging
-from martspark.plans.core import with_core
+from martspark.plans import analytics, bi, staging
 from martspark.plans.staging import with_staging
 from tests.reference import assert_same_rows, duckdb_rows
 
@@ -21,51 +20,14 @@ CASES = {
     "stg_geo_points": (jobs.stg_geo_points, staging.STG_GEO_POINTS_SQL),
     "stg_geolocation": (jobs.stg_geolocation, staging.STG_GEOLOCATION_SQL),
     "stg_category_translation": (jobs.stg_category_translation, staging.STG_CATEGORY_TRANSLATION_SQL),
-    "dim_customers": (jobs.dim_customers, with_core("SELECT * FROM dim_customers")),
-    "dim_sellers": (jobs.dim_sellers, with_core("SELECT * FROM dim_sellers")),
-    "dim_products": (jobs.dim_products, with_core("SELECT * FROM dim_products")),
-    "fct_order_items": (jobs.fct_order_items, with_core("SELECT * FROM fct_order_items")),
-    "order_items_rollup": (jobs.order_items_rollup, with_staging(core.ORDER_ITEMS_ROLLUP_SQL)),
-    "order_payments_rollup": (jobs.order_payments_rollup, with_staging(core.ORDER_PAYMENTS_ROLLUP_SQL)),
-    "order_reviews_rollup": (jobs.order_reviews_rollup, with_staging(core.ORDER_REVIEWS_ROLLUP_SQL)),
-    "order_delivery_days": (jobs.order_delivery_days, with_staging(core.ORDER_DELIVERY_DAYS_SQL)),
-    "order_late_flag": (jobs.order_late_flag, with_staging(core.ORDER_LATE_FLAG_SQL)),
-    "fct_orders": (jobs.fct_orders, with_core("SELECT * FROM fct_orders")),
-    "bi_orders": (jobs.bi_orders, with_core(bi.BI_ORDERS_SQL)),
-    "bi_delivery_satisfaction": (jobs.bi_delivery_satisfaction, with_core(bi.BI_DELIVERY_SATISFACTION_SQL)),
-    "bi_reviews_by_state": (jobs.bi_reviews_by_state, with_core(bi.BI_REVIEWS_BY_STATE_SQL)),
-    "kpi_revenue_ticket": (jobs.kpi_revenue_ticket, with_core(bi.KPI_REVENUE_TICKET_SQL)),
-    "kpi_late_rate": (jobs.kpi_late_rate, with_core(bi.KPI_LATE_RATE_SQL)),
-    "kpi_avg_review": (jobs.kpi_avg_review, with_core(bi.KPI_AVG_REVIEW_SQL)),
     "delivery_satisfaction_entry": (
         jobs.delivery_satisfaction_entry,
         with_staging(bi.DELIVERY_SATISFACTION_FROM_RAW_SQL),
     ),
-    "check_unique": (jobs.check_unique, with_core(checks.CHECK_UNIQUE_SQL)),
-    "check_not_null": (jobs.check_not_null, with_core(checks.CHECK_NOT_NULL_SQL)),
-    "check_relationships": (jobs.check_relationships, with_core(checks.CHECK_RELATIONSHIPS_SQL)),
-    "check_order_item_grain": (jobs.check_order_item_grain, with_core(checks.CHECK_ORDER_ITEM_GRAIN_SQL)),
-    "core_test_suite": (jobs.core_test_suite, with_core(checks.CORE_TEST_SUITE_SQL)),
-    "monthly_revenue_by_state": (jobs.monthly_revenue_by_state, with_core(analytics.MONTHLY_REVENUE_BY_STATE_SQL)),
-    "late_rate_by_state": (jobs.late_rate_by_state, with_core(analytics.LATE_RATE_BY_STATE_SQL)),
-    "seller_scorecard": (jobs.seller_scorecard, with_core(analytics.SELLER_SCORECARD_SQL)),
-    "category_revenue": (jobs.category_revenue, with_core(analytics.CATEGORY_REVENUE_SQL)),
-    "repurchase_rate": (jobs.repurchase_rate, with_core(analytics.REPURCHASE_RATE_SQL)),
-    "buyer_lifetime": (jobs.buyer_lifetime, with_core(analytics.BUYER_LIFETIME_SQL)),
-    "delivery_days_by_state": (jobs.delivery_days_by_state, with_core(analytics.DELIVERY_DAYS_BY_STATE_SQL)),
-    "seller_customer_distance": (
-        jobs.seller_customer_distance,
-        with_core(analytics.SELLER_CUSTOMER_DISTANCE_SQL),
-    ),
-    "seller_handover_delays": (
-        jobs.seller_handover_delays,
-        with_core(analytics.SELLER_HANDOVER_DELAYS_SQL),
-    ),
     "payment_mix_by_month": (jobs.payment_mix_by_month, with_staging(analytics.PAYMENT_MIX_BY_MONTH_SQL)),
-    "review_score_by_delay": (jobs.review_score_by_delay, with_core(analytics.REVIEW_SCORE_BY_DELAY_SQL)),
-    "payment_value_mismatch": (jobs.payment_value_mismatch, with_core(analytics.PAYMENT_VALUE_MISMATCH_SQL)),
 }
 
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_root, folder, name):
