@@ -17,9 +17,12 @@ from martspark.plans import (
     bi,
     buyers,
     checks,
+    cities,
     core,
     models,
+    operations,
     profile,
+    quarantine,
     reconcile,
     staging,
     warehouse,
@@ -416,6 +419,29 @@ def shipping_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def buyer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.buyer_rfm_scores(buyer_lifetime(spark, data_dir))
+
+
+def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.order_backlog(stg_orders(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.products_bought_together(fct_order_items(spark, data_dir))
+
+
+def unify_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cities.unify_city_names(
+        stg_customers(spark, data_dir), stg_sellers(spark, data_dir), stg_geo_points(spark, data_dir)
+    )
+
+
+def quarantine_core_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts without the rows that break their tests; returns those rows."""
+    return quarantine.quarantine_core_rows(spark, _core_tables(spark, data_dir))
+
+
 def seller_handover_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = _staged(spark, data_dir)
     return analytics.seller_handover_delays(

@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martspark.functions.dates import calendar_days, month_start
-from martspark.operators.lookup import lookup_join
+from martspark.operators.lookup import lookup_join, materialize
 
 #: A letter with all letters and combining marks that follow it.
 WORD = r"\p{L}[\p{L}\p{M}]*"
 BAD_SCORES = (1, 2)
+#: Buyers are scored from 1 to this.
+BEST_SCORE = 5
+#: Distinct values of a measure are put in order within ranges of this width.
+RANGE = 1000
 
 
 def _months(time: str) -> Column:
@@ -93,3 +97,54 @@ def shipping_routes(lines: DataFrame, orders: DataFrame, sellers: DataFrame) ->
         F.avg("transit").alias("avg_transit_days"), F.avg("is_late_delivery").alias("late_share"),
         F.sum("freight").cast("decimal(38,2)").alias("freight"),
     )
+
+
+def _score_limits(measures: DataFrame) -> DataFrame:
+    """For each measure (columns measure and value) the values above which the next score begins.
+
+    A value's score rises with the share of persons below it.  Persons are
+    counted per distinct value, and values per range, so that no task has to
+    put all persons in order.
+    """
+    counted = measures.groupBy("measure", F.floor(F.col("value") / RANGE).alias("range"), "value").agg(
+        F.count(F.lit(1)).alias("persons")
+    )
+    counted = materialize(counted)
+    ranges = counted.groupBy("measure", "range").agg(F.sum("persons").alias("held"))
+    up_to = Window.partitionBy("measure").orderBy("range")
+    before = ranges.select(
+        "measure", "range", (F.sum("held").over(up_to) - F.col("held")).alias("before"),
+        F.sum("held").over(Window.partitionBy("measure")).alias("all"),
+    )
+    within = F.sum("persons").over(Window.partitionBy("measure", "range").orderBy("value"))
+    reached = counted.join(before, ["measure", "range"]).withColumn("reached", F.col("before") + within)
+    limits = [
+        F.min(F.when(F.col("reached") * BEST_SCORE >= F.col("all") * score, F.col("value")))
+        for score in range(1, BEST_SCORE)
+    ]
+    return reached.groupBy("measure").agg(F.array(*limits).alias("limits"))
+
+
+def buyer_rfm_scores(lifetimes: DataFrame) -> DataFrame:
+    """Score each buyer from 1 to 5 by how recently, how often and for how much they bought.
+
+    ``lifetimes`` has one row for each person; those without a last purchase are
+    left out.  A score is 1 and the fifths of all persons who are strictly worse, so
+    equal buyers get equal scores.
+    """
+    known = materialize(lifetimes.where("last_purchase is not null"))
+    latest = F.broadcast(known.agg(F.max("last_purchase").alias("latest")))  # one row
+    buyers = known.crossJoin(latest).withColumn("recency_days", calendar_days("last_purchase", "latest"))
+    measures = {"recency": -F.col("recency_days"), "frequency": F.col("orders"), "value": F.col("total_value")}
+    measures = {name: value.cast("decimal(38,2)") for name, value in measures.items()}
+    each = F.array(*(F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in measures.items()))
+    limits = _score_limits(buyers.select(F.inline(each)))
+    limits = limits.groupBy().pivot("measure", list(measures)).agg(F.first("limits"))  # one row
+
+    def score(name: str) -> Column:
+        value = measures[name]
+        return (1 + F.size(F.filter(F.col(name), lambda limit: limit < value))).alias(f"{name}_score")
+
+    return buyers.crossJoin(F.broadcast(limits)).select(
+        "customer_unique_id", "recency_days", "orders", "total_value", *(score(name) for name in measures)
+    )
