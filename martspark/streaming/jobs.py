@@ -2,8 +2,10 @@
 
 Sources are folders of raw Parquet files with the raw tables' text columns;
 files are taken oldest first.  With ``available_now`` a job processes what
-has arrived, in batches of ``max_files_per_trigger`` files, and stops; without
-it the job keeps running.  Progress and state live under
+has arrived, in batches, and stops; without it the job keeps running.  A batch
+takes ``max_files_per_trigger`` files, or files of ``max_bytes_per_trigger``
+together.  Every batch visits all partitions of the state, so many small files
+are better taken by their size.  Progress and state live under
 ``checkpoint_location``, which must be on shared storage.
 
 State grows with the number of distinct keys (orders), spread over the
@@ -56,12 +58,21 @@ def _text_schema(columns) -> StructType:
 
 
 def read_raw_stream(
-    spark: SparkSession, source_dir: str, columns, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    columns,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of raw rows from Parquet files arriving in ``source_dir``."""
+    """A stream of raw rows from Parquet files arriving in ``source_dir``.
+
+    A batch is bounded by files or by bytes, not by both.
+    """
     reader = spark.readStream.schema(_text_schema(columns))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(source_dir)
 
 
@@ -105,6 +116,7 @@ def daily_orders_stream(
     checkpoint_location: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running count of distinct orders per purchase day.
 
@@ -112,7 +124,7 @@ def daily_orders_stream(
     counts twice, and a late row still counts in its own day.  Each batch
     emits the days whose count changed.
     """
-    raw = read_raw_stream(spark, source_dir, RAW_ORDER_COLUMNS, max_files_per_trigger)
+    raw = read_raw_stream(spark, source_dir, RAW_ORDER_COLUMNS, max_files_per_trigger, max_bytes_per_trigger)
     days = (
         stg_orders(raw)
         .select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
