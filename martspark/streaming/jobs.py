@@ -150,13 +150,14 @@ def review_scores_stream(
     checkpoint_location: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running mean review score per order, updated as later reviews arrive.
 
     The state keeps the sum and count of non-null scores per order; each
     batch emits the orders whose mean changed.
     """
-    raw = read_raw_stream(spark, source_dir, RAW_REVIEW_COLUMNS, max_files_per_trigger)
+    raw = read_raw_stream(spark, source_dir, RAW_REVIEW_COLUMNS, max_files_per_trigger, max_bytes_per_trigger)
     means = (
         stg_order_reviews(raw)
         .groupBy("order_id")
