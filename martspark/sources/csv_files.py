@@ -10,13 +10,14 @@ Every file is checked (present, non-empty, header names distinct) before
 any table is replaced, and each table is then overwritten in full, so a
 rerun, including one after a stop part-way, leaves every table holding
 exactly its file's rows.  A malformed or ragged record fails its table's
-load.  Parsing and writing run on the executors; only headers reach the
-driver.
+load.  Parsing and writing run on the executors; only headers and a few numbers
+for each split of a file reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martspark.sources.catalog import StoredTable, replace_tables
+from martspark.sources.csv_records import REGULAR, numbered_lines, records
 from martspark.sources.raw import RAW_TABLES
 
 # Source file of each raw table.
@@ -124,9 +126,27 @@ def read_source_csv(
         .schema(schema)
         .csv(path)
     )
-    return df.select(
-        *(F.when(~F.col(f"`{n}`").isin(*NULL_TOKENS), F.col(f"`{n}`")).alias(n) for n in column_names),
-        F.col("_metadata.file_name").alias("_source_file"),
+    return df.select(*_fields(column_names), F.col("_metadata.file_name").alias("_source_file"))
+
+
+def _fields(column_names: Sequence[str]) -> list[Column]:
+    """The columns as text, with NULL for its tokens."""
+    return [F.when(~F.col(f"`{n}`").isin(*NULL_TOKENS), F.col(f"`{n}`")).alias(n) for n in column_names]
+
+
+def read_source_records(lines: DataFrame, path: str, column_names: Sequence[str]) -> DataFrame | None:
+    """What :func:`read_source_csv` reads with ``multi_line``, parsed by many tasks.
+
+    ``lines`` are the file's :func:`numbered_lines`.  None if the file has quotes
+    in places where they enclose no field; their pairs do not show its records.
+    """
+    found = records(lines)
+    if not found.where(~F.col("record").rlike(REGULAR)).isEmpty():
+        return None
+    schema = ", ".join(f"`{n}` string" for n in column_names)
+    fields = F.from_csv("record", schema, {**CSV_OPTIONS, "mode": "FAILFAST", "multiLine": "true"})
+    return found.select(fields.alias("fields")).select("fields.*").select(
+        *_fields(column_names), F.lit(posixpath.basename(path)).alias("_source_file")
     )
 
 
@@ -160,8 +180,8 @@ def load_raw_layer(
     """Load the nine source files into raw tables of ``database``, replacing earlier loads.
 
     Returns one row per table: ``table_name``, ``source_file`` and
-    ``rows_loaded``, counted from the stored table.  Files without line breaks
-    inside fields are split across tasks.  All tables are written before any is
+    ``rows_loaded``, counted from the stored table.  Files are split across
+    tasks, except those with line breaks inside fields and stray quotes.  All tables are written before any is
     replaced, so a malformed record leaves every earlier table as it was.
     """
     files = dict(files or DEFAULT_SOURCE_FILES)
@@ -176,12 +196,21 @@ def load_raw_layer(
     named = normalize_column_names(headers_frame(spark, headers)).collect()
     columns = {t: [r.column_name for r in sorted((r for r in named if r.table_name == t), key=lambda r: r.position)] for t in RAW_TABLES}
 
-    tables = {}
-    for table in RAW_TABLES:
-        path = f"{base}/{files[table]}"
-        rows = read_source_csv(spark, path, columns[table], has_inner_line_breaks(spark, path))
-        tables[table] = StoredTable(with_lineage(rows, loaded_at))
-    replace_tables(spark, database, tables)
+    tables, kept = {}, []
+    try:
+        for table in RAW_TABLES:
+            path = f"{base}/{files[table]}"
+            rows, broken = None, has_inner_line_breaks(spark, path)
+            if broken:
+                kept.append(numbered_lines(spark, path))
+                rows = read_source_records(kept[-1], path, columns[table])
+            if rows is None:
+                rows = read_source_csv(spark, path, columns[table], multi_line=broken)
+            tables[table] = StoredTable(with_lineage(rows, loaded_at))
+        replace_tables(spark, database, tables)
+    finally:
+        for lines in kept:
+            lines.unpersist()
 
     parts = [
         spark.table(f"`{database}`.`{t}`").agg(F.count(F.lit(1)).alias("rows_loaded")).select(

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martspark.plans import staging
-from martspark.sources import csv_files
+from martspark.sources import csv_files, csv_records
 from martspark.sources.raw import RAW_TABLES
 from tests.rawdata import RAW_COLUMNS
 
@@ -88,3 +88,33 @@ def test_byte_order_mark_header_stages_the_same(spark):
     csv_files.load_raw_layer(spark, folder, "raw_bom").collect()
     staged = staging.stg_category_translation(spark.table("raw_bom.raw_category_translation"))
     assert [tuple(r) for r in staged.collect()] == [("cat", "category")]
+
+
+def test_fields_with_line_breaks_are_read_by_many_tasks(spark, tmp_path):
+    # Rows made up for the test: long and short fields with line breaks, quotes and blanks.
+    texts = ["plain", "", "two\nlines", 'say ""so""\r\n\r\n, or not', "  ", '""\n""', "far\n" * 300, "x,\n,"]
+    path = f"{tmp_path}/made_up.csv"
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        file.write("\n" + '"ID","TEXT","END"\n')
+        file.writelines(f'"{i}", "{texts[i % 8]}" ,é{i}\r\n' + "\n" * (i % 50 == 0) for i in range(400))
+    whole = csv_files.read_source_csv(spark, path, ["ID", "TEXT", "END"])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")  # shorter than some fields
+    try:
+        lines = csv_records.numbered_lines(spark, path)
+        assert lines.rdd.getNumPartitions() > 50
+        split = csv_files.read_source_records(lines, path, ["ID", "TEXT", "END"])
+        assert split.count() == 400
+        assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        lines.unpersist()
+
+
+def test_stray_quotes_are_left_to_one_task(spark, tmp_path):
+    path = f"{tmp_path}/made_up.csv"
+    with open(path, "w", encoding="utf-8") as file:
+        file.write('ID,TEXT\n1,5" pipe\n2,"a\nb"\n3,c\n')  # made up for the test
+    lines = csv_records.numbered_lines(spark, path)
+    assert csv_files.read_source_records(lines, path, ["ID", "TEXT"]) is None
+    lines.unpersist()
