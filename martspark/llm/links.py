@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 SMALL_BUCKET = 8
 #: A table of a few numbers a row is broadcast up to so many rows, some tens of MB.
 BROADCAST_ROWS = 1_000_000
+#: Rows of two numbers that one partition holds, a few MB.
+PARTITION_ROWS = 250_000
 #: Words of 64 bits in the bit map of a set.
 WORDS = 16
 
@@ -26,6 +28,11 @@ def written_once(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
 
 
+def _either_way(edges: DataFrame, one: Column, other: Column) -> DataFrame:
+    """Two rows for each edge, without a union, so that the partitions stay as they are."""
+    return edges.select(F.inline(F.array(one, other)))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every node in ``links`` (columns a and b, one row for each link).
 
@@ -34,36 +41,39 @@ def connected_components(links: DataFrame) -> DataFrame:
     node on a smaller neighbour until all hang on the smallest.  Each node's
     smallest neighbour is an aggregate that Spark combines before the shuffle,
     so a node with very many links is no burden.  Every round is written to the
-    checkpoint folder.
+    checkpoint folder, in as many partitions as its edges need: where one is
+    enough, a round shuffles nothing.  Few components are broadcast by joins.
     """
-    edges = (
-        links.filter("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-        .distinct().checkpoint()
-    )
+
+    def named(one: str, other: str, *names: str) -> Column:
+        return F.struct(*(F.col(column).alias(name) for column, name in zip((one, other), names, strict=True)))
 
     def state(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
 
+    edges = (
+        links.filter("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+        .distinct().checkpoint()
+    )
     before, now = None, state(edges)
     while before != now:
-        both = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
-            edges.select(F.col("low").alias("node"), F.col("high").alias("other"))
-        )
+        parts = 1 + now[0] // PARTITION_ROWS
+        both = _either_way(edges.coalesce(parts), named("high", "low", "node", "other"), named("low", "high", "node", "other"))
         least = both.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
         large = (
             both.filter("other > node").join(least, "node")
             .select(F.col("other").alias("high"), F.col("least").alias("low")).filter("high <> low").distinct()
+            .coalesce(parts)
         )
         lowest = large.groupBy("high").agg(F.min("low").alias("least"))
-        small = large.join(lowest, "high")
+        small = large.join(lowest, "high").coalesce(parts)
         edges = (
-            small.select("high", F.col("least").alias("low"))
-            .union(small.select(F.col("low").alias("high"), F.col("least").alias("low")))
+            _either_way(small, named("high", "least", "high", "low"), named("low", "least", "high", "low"))
             .filter("high <> low").distinct().checkpoint()
         )
         before, now = now, state(edges)
-    members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    return members.union(edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
+    members = _either_way(edges, named("high", "low", "node", "component"), named("low", "low", "node", "component")).distinct()
+    return F.broadcast(members) if 2 * now[0] <= BROADCAST_ROWS else members
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float, set_of: Callable[[Column], Column]) -> DataFrame:

@@ -94,6 +94,28 @@ def test_comparisons_grow_with_the_lines_that_share_a_phrase(spark, checkpoints,
     assert sum(compared) <= 8 * shared
 
 
+@pytest.mark.parametrize("rows, parts", [(1_000_000, 1), (150, 8)])
+def test_few_links_are_joined_in_one_partition(spark, checkpoints, monkeypatch, rows, parts):
+    """Chains of ten nodes; only rounds over more links than a partition holds are shuffled."""
+    monkeypatch.setattr(links, "PARTITION_ROWS", rows, raising=False)
+    written = []
+    frame = type(spark.range(1))
+
+    def counted(self, *rest, checkpoint=frame.checkpoint):
+        written.append(checkpoint(self, *rest))
+        return written[-1]
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    chains = spark.range(400).filter("id % 10 > 0").selectExpr("id as a", "id - 1 as b")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {(row.node, row.component) for row in links.connected_components(chains).collect()}
+        assert found == {(node, node - node % 10) for node in range(400)}
+        assert {round.rdd.getNumPartitions() for round in written[1:]} == {parts}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_repeated_lines(documents, checkpoints):
     rows = remove_repeated_lines(documents).collect()
     assert len(rows) == documents.count()
