@@ -1,10 +1,12 @@
 """Removing repeated lines from a corpus, near copies included.
 
-A line is the set of its character shingles.  Its signature keeps the smallest
-value of all of them under each of some independent hash functions; two lines
-agree in an entry with the probability of their similarity, so groups of entries serve as buckets.  Lines that share a bucket
-are compared exactly, similar ones are linked, and of every group of linked
-lines the corpus keeps one.  All of it runs as Spark expressions.
+A line is the set of its character shingles.  Their hashes deal all of them into
+a few parts, and the signature keeps the smallest value of each part in each of
+some orders.  Two lines agree in an entry with the probability of their
+similarity, so groups of entries serve as buckets.
+Lines that share a bucket are compared exactly, similar ones are linked, and of
+every group of linked lines the corpus keeps one.  All of it runs as Spark
+expressions.
 """
 
 from __future__ import annotations
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 from martspark.llm.links import group_similar, written_once
 
 SHINGLE = 9
-BANDS = 9
-ROWS = 5
+#: The shingles of a line are dealt into so many parts by their hash; each part gives ROWS entries.
+PARTS = 8
+ROWS = 4
 #: Characters of fixed width, so that a shingle is found without counting from the start.
 WIDE, WIDTH = "utf-32", 4
 BLANK = r"\A[\x20\x09-\x0D]*\z"
@@ -33,25 +36,25 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.filter(~F.col("line").rlike(BLANK)).withColumn("node", F.xxhash64("line"))
 
 
-def _places(wide: Column) -> Column:
-    """Where a line's shingles start; a line that is shorter than one is a shingle itself."""
-    return F.sequence(F.lit(0), F.greatest((F.length(wide) / WIDTH).cast("int") - SHINGLE, F.lit(0)))
+def _starts(wide: Column) -> Column:
+    """The bytes where a line's shingles start; a line that is shorter than one is a shingle itself."""
+    return F.sequence(F.lit(1), F.greatest(F.length(wide) - (SHINGLE - 1) * WIDTH, F.lit(1)), F.lit(WIDTH))
 
 
-def _shingle(wide: Column | str, at: Column) -> Column:
+def _shingle(wide: Column | str, start: Column) -> Column:
     """The hash of one shingle.
 
     32 bits are enough to tell the shingles of two lines apart, and take half
     the room in the checkpoint folder.
     """
-    return F.hash(F.substring(wide, at * WIDTH + 1, F.lit(SHINGLE * WIDTH)))
+    return F.hash(F.substring(wide, start, F.lit(SHINGLE * WIDTH)))
 
 
 def _shingles_of(line: Column) -> Column:
     """Hashes of a line's distinct shingles."""
     return F.transform(
         F.array(F.encode(line, WIDE)),
-        lambda wide: F.array_distinct(F.transform(_places(wide), lambda at: _shingle(wide, at))),
+        lambda wide: F.array_distinct(F.transform(_starts(wide), lambda start: _shingle(wide, start))),
     )[0]
 
 
@@ -66,19 +69,32 @@ def _signatures(lines: DataFrame) -> DataFrame:
     distinct = lines.groupBy("node").agg(
         F.min("line").alias("line"), F.min(place).alias("first"), F.count("*").alias("times")
     )
-    wide = distinct.withColumn("wide", F.encode("line", WIDE))
+    # Plain columns are cheaper to group by than a struct.
+    line = ["node", "times", "last", "doc_id", "document", "at"]
+    wide = distinct.select("node", "times", "first.*", F.encode("line", WIDE).alias("wide"))
     shingles = (
-        wide.select("node", "first", "times", "wide", F.explode(_places(F.col("wide"))).alias("at"))
-        .withColumn("hash", _shingle("wide", F.col("at")))
+        wide.select(*line, "wide", F.explode(_starts(F.col("wide"))).alias("start"))
+        .select(*line, _shingle("wide", F.col("start")).alias("hash"))
+        .withColumn("part", F.pmod("hash", F.lit(PARTS)))
     )
     # The number comes first and seeds the hash of the shingle.
-    minima = [F.min(F.xxhash64(F.lit(number), "hash")) for number in range(BANDS * ROWS)]
-    entries = [f"entry_{number}" for number in range(BANDS * ROWS)]
-    signed = shingles.groupBy("node", "first", "times").agg(
-        *(least.alias(entry) for least, entry in zip(minima, entries))
+    least = shingles.groupBy(*line, "part").agg(
+        *(F.min(F.xxhash64(F.lit(number), "hash")).alias(f"least_{number}") for number in range(ROWS))
+    )
+    signed = least.groupBy(*line).agg(*(
+        F.min(F.when(F.col("part") == part, F.col(f"least_{number}"))).alias(f"entry_{part}_{number}")
+        for part in range(PARTS) for number in range(ROWS)
+    ))
+
+    def bucket(part: int) -> Column:
+        """Half of the entries are the next part's, so that no bucket of a short line hangs on one shingle."""
+        entries = [f"entry_{(part + 2 * number // ROWS) % PARTS}_{number}" for number in range(ROWS)]
+        return F.when(F.coalesce(*entries).isNotNull(), F.xxhash64(F.lit(part), *entries))
+
+    return signed.select(
+        "node", F.struct("last", "doc_id", "document", "at").alias("first"), "times",
+        F.array_compact(F.array(*(bucket(part) for part in range(PARTS)))).alias("buckets"),
     )
-    buckets = [F.xxhash64(F.lit(band), *entries[band * ROWS : (band + 1) * ROWS]) for band in range(BANDS)]
-    return signed.select("node", "first", "times", F.array(*buckets).alias("buckets"))
 
 
 def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:

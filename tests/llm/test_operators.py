@@ -138,6 +138,23 @@ def test_similar_lines_share_a_bucket(spark):
     assert found >= 0.965 * 3000
 
 
+def test_few_hashes_of_each_shingle_find_similar_lines(spark):
+    """Made-up lines of 18 to 300 characters, each with a copy that shares at least 0.8 of its shingles."""
+    rows = []
+    for pair in range(3000):
+        length = (18, 66, 300)[pair % 3]
+        line = "".join(random.Random(pair).choices("abcdefghijklmnopqrstuvwxyz ", k=length))
+        near = {18: line + "#", 66: line[:60] + "#" + line[61:], 300: line[:90] + "#" + line[91:200] + "#" + line[201:]}
+        rows += [(2 * pair, line), (2 * pair + 1, near[length])]
+    made_up = spark.createDataFrame(rows, "doc_id long, text string")
+    signed = line_dedup._signatures(line_dedup._lines(made_up))
+    assert signed._jdf.queryExecution().executedPlan().toString().count("partial_min(xxhash64(") <= 8
+    buckets = signed.select(F.floor(F.col("first.doc_id") / 2).alias("pair"), F.explode("buckets").alias("bucket"))
+    found = buckets.groupBy("pair", "bucket").count().filter("count > 1").select("pair").distinct()
+    missed = spark.range(3000).join(found, F.col("id") == F.col("pair"), "left_anti").groupBy(F.col("id") % 3).count()
+    assert all(row["count"] <= 0.015 * 1000 for row in missed.collect())
+
+
 def test_mixing(documents, checkpoints):
     mixed = mix_sources(documents, (1.0, 2.0)).collect()
     assert len(mixed) == documents.count() and all(0 <= row.copies <= 3 for row in mixed)
