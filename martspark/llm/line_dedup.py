@@ -1,8 +1,8 @@
 """Removing repeated lines from a corpus, near copies included.
 
 A line is the set of its character shingles.  Their hashes deal all of them into
-a few parts, and the signature keeps the smallest value of each part in each of
-some orders.  Two lines agree in an entry with the probability of their
+a few parts, and the signature keeps the smallest and the largest value of each
+part in each of two orders.  Two lines agree in an entry with the probability of their
 similarity, so groups of entries serve as buckets.
 Lines that share a bucket are compared exactly, similar ones are linked, and of
 every group of linked lines the corpus keeps one.  All of it runs as Spark
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martspark.llm.links import group_similar, written_once
 
 SHINGLE = 9
-#: The shingles of a line are dealt into so many parts by their hash; each part gives ROWS entries.
+#: The shingles of a line are dealt into so many parts, a power of two, by their hash; each part gives ROWS entries.
 PARTS = 8
 ROWS = 4
 #: Characters of fixed width, so that a shingle is found without counting from the start.
@@ -41,21 +41,24 @@ def _starts(wide: Column) -> Column:
     return F.sequence(F.lit(1), F.greatest(F.length(wide) - (SHINGLE - 1) * WIDTH, F.lit(1)), F.lit(WIDTH))
 
 
+def _characters(wide: Column | str, start: Column) -> Column:
+    return F.substring(wide, start, F.lit(SHINGLE * WIDTH))
+
+
 def _shingle(wide: Column | str, start: Column) -> Column:
     """The hash of one shingle.
 
     32 bits are enough to tell the shingles of two lines apart, and take half
     the room in the checkpoint folder.
     """
-    return F.hash(F.substring(wide, start, F.lit(SHINGLE * WIDTH)))
+    return F.hash(_characters(wide, start))
 
 
 def _shingles_of(line: Column) -> Column:
     """Hashes of a line's distinct shingles."""
-    return F.transform(
-        F.array(F.encode(line, WIDE)),
-        lambda wide: F.array_distinct(F.transform(_starts(wide), lambda start: _shingle(wide, start))),
-    )[0]
+    return F.array_distinct(F.transform(
+        F.array(F.encode(line, WIDE)), lambda wide: F.transform(_starts(wide), lambda start: _shingle(wide, start))
+    )[0])
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
@@ -74,15 +77,15 @@ def _signatures(lines: DataFrame) -> DataFrame:
     wide = distinct.select("node", "times", "first.*", F.encode("line", WIDE).alias("wide"))
     shingles = (
         wide.select(*line, "wide", F.explode(_starts(F.col("wide"))).alias("start"))
-        .select(*line, _shingle("wide", F.col("start")).alias("hash"))
-        .withColumn("part", F.pmod("hash", F.lit(PARTS)))
-    )
-    # The number comes first and seeds the hash of the shingle.
-    least = shingles.groupBy(*line, "part").agg(
-        *(F.min(F.xxhash64(F.lit(number), "hash")).alias(f"least_{number}") for number in range(ROWS))
+        .select(*line, F.xxhash64(_characters("wide", F.col("start"))).alias("hash"))
+        .withColumn("part", F.col("hash").bitwiseAND(F.lit(PARTS - 1)))
     )
+    # The halves of the hash order the shingles in two ways, and each order has two ends.
+    low = F.shiftleft("hash", 32)
+    ends = (F.min("hash"), F.min(low), F.max("hash"), F.max(low))
+    least = shingles.groupBy(*line, "part").agg(*(end.alias(f"end_{number}") for number, end in enumerate(ends)))
     signed = least.groupBy(*line).agg(*(
-        F.min(F.when(F.col("part") == part, F.col(f"least_{number}"))).alias(f"entry_{part}_{number}")
+        F.min(F.when(F.col("part") == part, F.col(f"end_{number}"))).alias(f"entry_{part}_{number}")
         for part in range(PARTS) for number in range(ROWS)
     ))
 

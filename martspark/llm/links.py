@@ -77,17 +77,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float, set_of: Callable[[Column], Column]) -> DataFrame:
-    """The pairs (columns a and b) whose sets share at least ``similarity`` of their union."""
+    """The pairs (columns a and b) whose sets share at least ``similarity`` of their union.
 
-    def alike(pair: Column) -> Column:
-        both = F.size(F.array_intersect(pair["left"], pair["right"]))
-        return both >= similarity * (F.size(pair["left"]) + F.size(pair["right"]) - both)
-
-    pair = F.struct(set_of(F.col("left")).alias("left"), set_of(F.col("right")).alias("right"))
+    ``inline`` makes both sets once for each pair, and leaves the comparison to generated code.
+    """
+    pair = F.struct(set_of(F.col("left")).alias("one"), set_of(F.col("right")).alias("other"))
+    both = F.size(F.array_intersect("one", "other"))
     return (
         pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("left")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("set").alias("right")), "b")
-        .filter(F.transform(F.array(pair), alike)[0])
+        .select("a", "b", F.inline(F.array(pair)))
+        .filter(both >= similarity * F.size(F.array_union("one", "other")))
         .select("a", "b")
     )
 
@@ -129,30 +129,32 @@ def _rare_elements(sets: DataFrame, similarity: float) -> DataFrame:
     rarest elements of each, as many as may be missing from the other and one
     more.  Elements that no other set has come first and need no bucket.  ``at``
     is the element's place among its set's elements, from the rarest on.
-    ``alone`` counts elements that no other set has, and ``bits_0`` and so on
-    map the others: each element flips a bit.
     """
     each = sets.select("node", F.size("set").alias("size"), F.explode("set").alias("element"))
     shared = each.groupBy("element").agg(F.count("*").alias("held")).filter("held > 1")
     needed = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1
-    bit = F.expr("shiftleft(1L, cast(pmod(shiftright(element, 4), 64) as int))")
-    bits = [
-        F.coalesce(F.bit_xor(F.when(F.pmod("element", F.lit(WORDS)) == word, bit)), F.lit(0)).alias(f"bits_{word}")
-        for word in range(WORDS)
-    ]
-    names = [f"bits_{word}" for word in range(WORDS)]
     return (
         each.join(shared, "element").groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("held", "element"))).alias("rarest"), *bits)
+        .agg(F.sort_array(F.collect_list(F.struct("held", "element"))).alias("rarest"))
         .withColumn("alone", F.col("size") - F.size("rarest"))
         .withColumn("count", F.greatest(F.lit(0), needed - F.col("alone")).cast("int"))
-        .select(
-            "node", "size", "alone", *names, F.posexplode(F.slice("rarest", F.lit(1), F.col("count"))).alias("at", "rare")
-        )
-        .select("node", "size", "alone", *names, (F.col("alone") + F.col("at") + 1).alias("at"), F.col("rare.element").alias("bucket"))
+        .select("node", "size", "alone", F.posexplode(F.slice("rarest", F.lit(1), F.col("count"))).alias("at", "rare"))
+        .select("node", "size", (F.col("alone") + F.col("at") + 1).alias("at"), F.col("rare.element").alias("bucket"))
     )
 
 
+def _bit_maps(sets: DataFrame) -> DataFrame:
+    """A bit map of each set, in the columns ``bits_0`` and so on: each element flips a bit.
+
+    Aggregates of numbers only run as generated code, so this is apart from the lists of elements.
+    """
+    bit = F.expr("shiftleft(1L, cast(pmod(shiftright(element, 4), 64) as int))")
+    return sets.select("node", F.explode("set").alias("element")).groupBy("node").agg(*(
+        F.coalesce(F.bit_xor(F.when(F.pmod("element", F.lit(WORDS)) == word, bit)), F.lit(0)).alias(f"bits_{word}")
+        for word in range(WORDS)
+    ))
+
+
 def group_similar(
     members: DataFrame,
     sets_of: Callable[[DataFrame], DataFrame],
@@ -181,31 +183,31 @@ def group_similar(
     met = F.sum("size").over(Window.partitionBy("node"))  # an item has a few buckets
     shared = members.join(crowded, "bucket").select("node", "bucket", (-met).alias("rank")).checkpoint()
     sets = sets_of(shared.select("node").distinct()).select("node", "set").checkpoint()
-    links = _similar(_stars(shared, "rank"), sets, similarity, set_of).checkpoint()
+    compared = _stars(shared, "rank").checkpoint()
+    links = _similar(compared, sets, similarity, set_of).checkpoint()
     groups = connected_components(links)
 
     named = _with_groups(shared, groups)
     mixed = named.join(_largest_groups(named), "bucket").checkpoint()
     between = _between_groups(mixed.filter(F.col("held") <= SMALL_BUCKET))
     apart = mixed.filter(F.col("held") > SMALL_BUCKET).select("node").distinct()
-    rare = _rare_elements(
-        sets.join(apart, "node", "left_semi").select("node", set_of(F.col("set")).alias("set")), similarity
-    ).checkpoint()
-    pairs = between.union(_across(_stars(rare), groups)).distinct()
+    crowd = sets.join(apart, "node", "left_semi").select("node", set_of(F.col("set")).alias("set"))
+    rare = _rare_elements(crowd, similarity).checkpoint()
+    pairs = _ordered(between.union(_across(_stars(rare), groups))).distinct().join(_ordered(compared), ["a", "b"], "left_anti")
     links = _hung(groups).union(_similar(pairs, sets, similarity, set_of)).checkpoint()
     groups = connected_components(links)
 
     named = _with_groups(rare, groups)
-    split = named.join(_largest_groups(named), "bucket").checkpoint()
+    split = named.join(_largest_groups(named), "bucket").join(_bit_maps(crowd), "node").checkpoint()
     outside = split.filter("component <> largest").select(
         "bucket", F.col("node").alias("a"), F.col("component").alias("of"), F.col("size").alias("own"),
-        F.col("at").alias("own_at"), F.col("alone").alias("own_alone"),
+        F.col("at").alias("own_at"),
         *(F.col(f"bits_{word}").alias(f"own_bits_{word}") for word in range(WORDS)),
     )
     # So many elements must agree; the rarest of them then comes early in both sets.
     agree = F.ceil((F.col("size") + F.col("own")) * (similarity / (1 + similarity)) - 1e-9)
     # Every bit that differs stands for at least one element that only one of the sets has.
-    differ = F.col("alone") + F.col("own_alone") + reduce(
+    differ = reduce(
         Column.__add__, (F.bit_count(F.col(f"bits_{word}").bitwiseXOR(F.col(f"own_bits_{word}"))) for word in range(WORDS))
     )
     # Both may be outside the largest group; such a pair is taken once.
@@ -219,6 +221,10 @@ def group_similar(
     return connected_components(_hung(groups).union(_similar(rest, sets, similarity, set_of)))
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def _hung(groups: DataFrame) -> DataFrame:
     """Groups as links to their smallest node."""
     return groups.filter("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))

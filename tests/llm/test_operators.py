@@ -94,6 +94,22 @@ def test_comparisons_grow_with_the_lines_that_share_a_phrase(spark, checkpoints,
     assert sum(compared) <= 8 * shared
 
 
+def test_no_pair_is_compared_twice(spark, checkpoints, monkeypatch):
+    """Items 1 and 3 are similar; 2 only shares their bucket."""
+    compared = []
+
+    def noted(pairs, *rest, similar=links._similar):
+        compared.extend(tuple(sorted(row)) for row in pairs.select("a", "b").collect())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(links, "_similar", noted)
+    members = spark.createDataFrame([(node, 7) for node in (1, 2, 3)], "node long, bucket long")
+    sets = spark.createDataFrame([(1, [*range(9)]), (2, [*range(20, 29)]), (3, [*range(10)])], "node long, set array<int>")
+    groups = links.group_similar(members, lambda nodes: sets.join(nodes, "node"), 0.8)
+    assert {(row.node, row.component) for row in groups.collect()} == {(1, 1), (3, 1)}
+    assert len(compared) == len(set(compared))
+
+
 @pytest.mark.parametrize("rows, parts", [(1_000_000, 1), (150, 8)])
 def test_few_links_are_joined_in_one_partition(spark, checkpoints, monkeypatch, rows, parts):
     """Chains of ten nodes; only rounds over more links than a partition holds are shuffled."""
